@@ -23,6 +23,23 @@ def ceil_tf(ts: Column, seconds: int) -> Column:
     return F.timestamp_seconds(F.ceil(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds))
 
 
+def _ohlcv_aggs(cols: list[str]) -> list:
+    """Aggregates for the OHLCV columns present (so narrow projections work)."""
+    aggs = []
+    if "open" in cols:
+        aggs.append(F.min_by("open", "ts").alias("open"))
+    if "high" in cols:
+        aggs.append(F.max("high").alias("high"))
+    if "low" in cols:
+        aggs.append(F.min("low").alias("low"))
+    if "close" in cols:
+        aggs.append(F.max_by("close", "ts").alias("close"))
+    if "volume" in cols:
+        aggs.append(F.sum("volume").alias("volume"))
+    aggs.append(F.count(F.lit(1)).alias("n_bars"))
+    return aggs
+
+
 def resample_ohlcv(bars: DataFrame, tf: str = "1h", label: str = "bar_start") -> DataFrame:
     """Left-closed, start-labelled buckets; empty buckets do not appear.
 
@@ -33,14 +50,7 @@ def resample_ohlcv(bars: DataFrame, tf: str = "1h", label: str = "bar_start") ->
     return (
         bars.withColumn(label, floor_tf(F.col("ts"), sec))
         .groupBy("symbol", label)
-        .agg(
-            F.min_by("open", "ts").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).alias("n_bars"),
-        )
+        .agg(*_ohlcv_aggs(bars.columns))
     )
 
 
@@ -50,14 +60,7 @@ def resample_right_closed(bars: DataFrame, tf: str = "4h") -> DataFrame:
     return (
         bars.withColumn("bar_end", ceil_tf(F.col("ts"), sec))
         .groupBy("symbol", "bar_end")
-        .agg(
-            F.min_by("open", "ts").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).alias("n_bars"),
-        )
+        .agg(*_ohlcv_aggs(bars.columns))
     )
 
 

@@ -275,7 +275,3 @@ def align_timeframe_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("symbol", "ts", F.col("rsi_14_c").alias("rsi_closed"), F.col("rsi_14_l").alias("rsi_label"))
 
 
-def volatility_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    from barwise.operators.features import volatility_features
-
-    return volatility_features(load_clean_bars(spark, base_dir))
