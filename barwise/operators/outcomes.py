@@ -58,6 +58,8 @@ def first_touch(signals: DataFrame, bars: DataFrame, exits: DataFrame) -> DataFr
     ``signals``: ``variant_id, symbol, ts, side, entry, atr_1h`` (one row per key).
     ``bars``: clean bars ``symbol, ts, high, low, close``.
     ``exits``: ``sl_atr, tp_atr, time_exit_h`` (hours; null means no deadline).
+    Signals that carry ``sl`` and ``tp`` columns use those levels instead of
+    the ATR multiples.
 
     The entry bar (closing at the signal time) reaching the stop gives
     ``immediate_sl``.  Otherwise bars from the signal time on are scanned:
@@ -90,9 +92,14 @@ def first_touch(signals: DataFrame, bars: DataFrame, exits: DataFrame) -> DataFr
     dl = dl.where(F.col("bts").isNotNull()).select(*KEY, "bts", "high", "low", "close")
     cand = window.unionByName(dl)
 
+    given = "sl" in signals.columns and "tp" in signals.columns
+    if given:
+        s = s.withColumnRenamed("sl", "_sl_in").withColumnRenamed("tp", "_tp_in")
+    sl_expr = F.col("_sl_in") if given else F.col("entry") - F.col("_s") * F.col("sl_atr") * F.col("atr_1h")
+    tp_expr = F.col("_tp_in") if given else F.col("entry") + F.col("_s") * F.col("tp_atr") * F.col("atr_1h")
     sx = s.crossJoin(F.broadcast(exits)).withColumns({
-        "sl": F.col("entry") - F.col("_s") * F.col("sl_atr") * F.col("atr_1h"),
-        "tp": F.col("entry") + F.col("_s") * F.col("tp_atr") * F.col("atr_1h"),
+        "sl": sl_expr,
+        "tp": tp_expr,
         "_dl": F.when(F.col("time_exit_h").isNotNull(),
                       F.col("ts") + F.make_dt_interval(secs=F.col("time_exit_h") * 3600)),
     })

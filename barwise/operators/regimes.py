@@ -189,7 +189,9 @@ def regime_codes(trades: DataFrame, cuts: DataFrame) -> DataFrame:
     volimp = terciles(F.col("vol_mult"), cut("vol_mult", 0.33), cut("vol_mult", 0.66))
     risk_on = F.when(ru.isNotNull() & btc_up.isNotNull() & btc_hi.isNotNull(),
                      ((ru == 1) & (btc_up == 1) & (btc_hi == 0)).cast("int"))
-    crowd = F.col("crowd_side").cast("int")
+    # Crowding as -1/0/1: numeric codes as they are, or the side as text.
+    cs = F.lower(F.trim(F.col("crowd_side").cast("string")))
+    crowd = F.coalesce(cs.try_cast("int"), F.when(cs == "long", 1).when(cs == "short", -1).when(cs == "none", 0))
     return t.select(
         "trade_id", "symbol", "entry_ts",
         F.col("regime_code_1d").cast("int").alias("S1_regime_code_1d"),
