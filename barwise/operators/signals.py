@@ -277,3 +277,67 @@ def benchmark_regime(signals: DataFrame, macd4h: DataFrame, tf_seconds: int = 14
         *signals.columns, F.col("_v.hist").alias("hist"), F.col("_v.hist_slope").alias("hist_slope"),
         F.coalesce(F.col("_v.hist") > 0, F.lit(True)).alias("regime_up"),
     )
+
+
+def breakout_retest_signals(bars: DataFrame, rs: DataFrame | None = None, liquid: DataFrame | None = None,
+                            n_days: int = 20, retest_bars: int = 288, band: float = 0.003,
+                            vol_multiple: float = 2.0, min_atr_pct: float = 1e-4, rs_min: float = 70.0,
+                            gap_minutes: float = 120.0) -> DataFrame:
+    """Long entries: yesterday's close broke its prior ``n_days`` high, the bar
+    closes above that level, one of the previous ``retest_bars`` bars touched
+    the level within ``band``, volume is a spike and ATR is valid; RS and
+    liquidity gates (null RS passes); then the cooldown.
+
+    The level is constant within a day but the retest window reaches back
+    into earlier days, so it is judged against the current bar's level: the
+    bars that overlap a day's band are found by a range join over that day's
+    window, and each bar takes the latest overlapping bar before it from a
+    window per symbol-day.
+    """
+    from barwise.operators.windows import volume_spike
+
+    b = bars.select("symbol", "ts", "high", "low", "close", "volume")
+    w = ind.by_symbol()
+    b = b.withColumn("_rn", F.row_number().over(w)).withColumn("day", F.to_date("ts"))
+    daily = b.groupBy("symbol", "day").agg(F.max("high").alias("_dh"), F.max_by("close", "ts").alias("_dc"),
+                                           F.min("_rn").alias("_r0"), F.max("_rn").alias("_r1"))
+    wd = Window.partitionBy("symbol").orderBy("day")
+    prior = wd.rowsBetween(-n_days, -1)
+    daily = daily.withColumn("_lvl", F.when(F.count(F.lit(1)).over(prior) == n_days, F.max("_dh").over(prior)))
+    daily = daily.withColumn("_broke", F.col("_dc") > F.col("_lvl"))
+    nxt = daily.select("symbol", "day", F.lag("_lvl").over(wd).alias("level"), F.lag("_broke").over(wd).alias("_yb"),
+                       "_r0", "_r1").where(F.col("_yb") & F.col("level").isNotNull())
+    # Bars overlapping the day's band inside its retest reach.
+    lo_rn = F.col("_r0") - retest_bars
+    reach = nxt.select("symbol", "day", "level", lo_rn.alias("_lo"), (F.col("_r1") - 1).alias("_hi"))
+    cand = b.select("symbol", F.col("_rn").alias("_j"), F.col("high").alias("_h"), F.col("low").alias("_l"))
+    over = reach.join(cand, "symbol").where(
+        (F.col("_j") >= F.col("_lo")) & (F.col("_j") <= F.col("_hi"))
+        & (F.col("_l") <= F.col("level") * (1 + band)) & (F.col("_h") >= F.col("level") * (1 - band)))
+    marks = over.select("symbol", "day", F.col("_j").alias("_rn"), F.lit(0).alias("_tag"), F.col("_j").alias("_ov"))
+    day_bars = b.join(nxt.select("symbol", "day", "level"), ["symbol", "day"])
+    rows = day_bars.select("symbol", "day", "_rn", F.lit(1).alias("_tag"), F.lit(None).cast("int").alias("_ov"))
+    wu = Window.partitionBy("symbol", "day").orderBy("_rn", "_tag").rowsBetween(Window.unboundedPreceding, -1)
+    latest = marks.unionByName(rows).withColumn("_last_ov", F.max("_ov").over(wu)).where(F.col("_tag") == 1)
+    retest = latest.select("symbol", "_rn", (F.col("_last_ov") >= F.col("_rn") - retest_bars).alias("_retest"))
+    x = day_bars.join(retest, ["symbol", "_rn"], "left")
+    atr = ind.atr(b.select("symbol", "ts", "high", "low", "close")).select("symbol", "ts", "atr_14")
+    spike = volume_spike(b.select("symbol", "ts", "volume")).select("symbol", "ts", "vol_mult", "spike")
+    x = x.join(atr, ["symbol", "ts"]).join(spike, ["symbol", "ts"])
+    cond = (F.coalesce("_retest", F.lit(False)) & (F.col("close") > F.col("level"))
+            & (F.coalesce(F.col("vol_mult"), F.lit(0.0)) >= vol_multiple)
+            & (F.col("atr_14") / F.col("close") >= min_atr_pct))
+    s = x.where(cond).select("symbol", "day", (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("ts"),
+                             F.col("close").alias("entry"), F.col("atr_14").alias("atr"),
+                             F.col("level").alias("don_break_level"), "vol_mult")
+    if rs is not None:
+        s = s.join(rs.select("day", "symbol", "rs_pct"), ["day", "symbol"], "left").where(
+            F.col("rs_pct").isNull() | (F.col("rs_pct") >= rs_min))
+    else:
+        s = s.withColumn("rs_pct", F.lit(None).cast("double"))
+    if liquid is not None:
+        s = s.join(liquid.where(F.col("liquid")).select("day", "symbol"), ["day", "symbol"], "left_semi")
+    kept = greedy_min_gap(s.select("symbol", "ts"), ["symbol"], "ts", gap_minutes * 60)
+    s = s.join(kept, ["symbol", "ts"], "left_semi")
+    return s.select("symbol", "ts", "entry", "atr", "don_break_level", F.lit(n_days).alias("don_break_len"),
+                    "vol_mult", "rs_pct", F.lit("long").alias("side"), F.lit("retest_hold").alias("entry_rule"))

@@ -508,3 +508,11 @@ def canary_regression_check(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in rows[1:]:
         res = res.unionByName(r)
     return res.withColumn("match", (F.col("n_rows") == F.col("baseline_rows")) & (F.col("fp") == F.col("baseline_fp")))
+
+
+def breakout_retest_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long breakout-retest entries on every symbol, with RS and liquidity gates."""
+    bars = load_clean_bars(spark, base_dir)
+    rs = feat.relative_strength(bars)
+    liquid = feat.liquidity_filter(bars)
+    return sig.breakout_retest_signals(bars, rs, liquid)

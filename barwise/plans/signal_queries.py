@@ -359,3 +359,72 @@ SELECT a.trade_id, count(*) AS open_count,
 FROM t a JOIN t b ON b.variant_id = a.variant_id AND b.entry_ts <= a.entry_ts AND b.exit_ts > a.entry_ts
 GROUP BY a.trade_id
 """
+
+
+def attach_signal_features(trades: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each trade with the summary of the signal group it came from (same
+    symbol, signal time = entry time), and the match rate.
+
+    The signals are reduced to one row per ``(symbol, ts)`` first, so the join
+    is many-to-one by construction; ``many`` flags groups that held more than
+    one distinct row."""
+    vals = ["rsi_1h", "adx_1h", "vol_mult"]
+    distinct_rows = signals.select(*signals.columns).distinct().groupBy("symbol", "ts").agg(
+        F.count(F.lit(1)).alias("_nd"))
+    g = signals.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("n_signal_rows"),
+                                            *[F.avg(c).alias(f"sig_{c}") for c in vals])
+    g = g.join(distinct_rows, ["symbol", "ts"]).withColumnRenamed("ts", "entry_ts")
+    j = trades.select("trade_id", "symbol", "entry_ts").join(g, ["symbol", "entry_ts"], "left")
+    res = j.select("trade_id", (F.coalesce("n_signal_rows", F.lit(0)) > 0).alias("matched"),
+                   F.coalesce("n_signal_rows", F.lit(0)).cast("long").alias("n_signal_rows"),
+                   F.coalesce(F.col("_nd") > 1, F.lit(False)).alias("many"),
+                   *[f"sig_{c}" for c in vals])
+    rate = res.agg(F.count(F.lit(1)).alias("n_trades"), F.avg(F.col("matched").cast("double")).alias("match_rate"),
+                   F.count_if("many").alias("n_many"))
+    return res, rate
+
+
+def attach_signal_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    res, _ = attach_signal_features(read_table(spark, base_dir, "trades"), _signals(spark, base_dir))
+    return res
+
+
+ATTACH_SIGNAL_FEATURES_SQL = """
+WITH d AS (SELECT symbol, ts, count(*) AS nd FROM (SELECT DISTINCT * FROM signals) GROUP BY 1, 2),
+g AS (
+  SELECT symbol, ts, count(*) AS n, avg(rsi_1h) AS r, avg(adx_1h) AS a, avg(vol_mult) AS v FROM signals GROUP BY 1, 2
+)
+SELECT t.trade_id, coalesce(g.n, 0) > 0 AS matched, coalesce(g.n, 0) AS n_signal_rows, coalesce(d.nd > 1, false) AS many,
+       g.r AS sig_rsi_1h, g.a AS sig_adx_1h, g.v AS sig_vol_mult
+FROM trades t LEFT JOIN g ON g.symbol = t.symbol AND g.ts = t.entry_ts
+LEFT JOIN d ON d.symbol = t.symbol AND d.ts = t.entry_ts
+"""
+
+
+BACKFILL_COLUMNS = ["days_since_prev_break", "consolidation_range_atr", "prior_1d_ret", "rv_3d", "funding_rate"]
+
+
+def trade_feature_backfill(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Fill null entry-quality and funding features of trades from the panel row
+    of the last bar closed by the entry (an as-of join); present values stay."""
+    from barwise.operators.asof import asof_join
+    from barwise.operators.features import entry_quality, funding_features
+
+    panel = entry_quality(bars).join(funding_features(bars).select("symbol", "ts", "funding_rate"), ["symbol", "ts"])
+    panel = panel.select("symbol", (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_known"),
+                         *[F.col(c).alias(f"_p_{c}") for c in BACKFILL_COLUMNS])
+    j = asof_join(trades, panel, ["symbol"], "entry_ts", "_known", [f"_p_{c}" for c in BACKFILL_COLUMNS])
+    filled = sum((F.when(F.col(c).isNull() & F.col(f"_p_{c}").isNotNull(), 1).otherwise(0) for c in BACKFILL_COLUMNS),
+                 F.lit(0))
+    out = j.withColumn("n_filled", filled.cast("int"))
+    for c in BACKFILL_COLUMNS:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_p_{c}")))
+    return out.drop(*[f"_p_{c}" for c in BACKFILL_COLUMNS])
+
+
+def trade_feature_backfill_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill, write the enriched trade table, return the filled columns."""
+    enriched = trade_feature_backfill(read_table(spark, base_dir, "trades"), load_clean_bars(spark, base_dir))
+    path = scratch_path(spark, "trades-enriched")
+    enriched.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("trade_id", *BACKFILL_COLUMNS, "n_filled")

@@ -271,13 +271,3 @@ def lake_payload_reconcile_query(spark: SparkSession, base_dir: str, rel: float
     diff = j.where(~equal)
     return diff.select(F.lit("lake").alias("side"), "symbol", "ts", *[F.col(f"a.{c}").alias(c) for c in cols]).unionByName(
         diff.select(F.lit("payload").alias("side"), "symbol", "ts", *[F.col(f"b.{c}").alias(c) for c in cols]))
-
-
-def schema_conform_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two parts of the signal dataset with drifting names and types (one keyed
-    ``timestamp``/``sym``, with text prices), conformed to the declared schema."""
-    sig = read_table(spark, base_dir, "signals")
-    part_a = sig.where(F.col("side") == "short")
-    part_b = sig.where(F.col("side") != "short").withColumnRenamed("ts", "timestamp").withColumnRenamed(
-        "symbol", "sym").withColumn("entry", F.col("entry").cast("string"))
-    return tables.conform_schema([part_a, part_b], tables.SIGNAL_SCHEMA, {"timestamp": "ts", "sym": "symbol"})

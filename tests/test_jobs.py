@@ -12,3 +12,9 @@ JOBS = [j.scout_signal_job, j.backtest_report_job, j.exit_variant_sweep, j.sweep
 @pytest.mark.parametrize("fn", JOBS, ids=[f.__name__ for f in JOBS])
 def test_job_runs(spark, sf01, fn):
     assert fn(spark, sf01).count() >= 0
+
+
+def test_breakout_retest_runs(spark, sf01):
+    df = j.breakout_retest_signals(spark, sf01)
+    assert set(df.columns) >= {"symbol", "ts", "entry", "don_break_level", "side"}
+    assert df.count() >= 0

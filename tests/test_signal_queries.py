@@ -33,3 +33,17 @@ SMOKE = [q.anchored_vwap_query, q.macd_regime_query, q.excursions_query, q.trade
 @pytest.mark.parametrize("fn", SMOKE, ids=[f.__name__ for f in SMOKE])
 def test_runs(spark, sf01, fn):
     assert fn(spark, sf01).count() >= 0
+
+
+def test_attach_signal_features_matches_sql(spark, sf01):
+    assert_same(q.attach_signal_features_query(spark, sf01), duck(sf01), q.ATTACH_SIGNAL_FEATURES_SQL, None)
+
+
+def test_trade_feature_backfill_keeps_present_values(spark, sf01):
+    import os
+    from pyspark.sql import functions as F
+    out = q.trade_feature_backfill_query(spark, sf01)
+    trades = spark.read.parquet(os.path.join(sf01, "trades.parquet"))
+    j = trades.select("trade_id", F.col("rv_3d").alias("orig")).join(out, "trade_id")
+    assert j.where(F.col("orig").isNotNull() & (F.col("orig") != F.col("rv_3d"))).count() == 0
+    assert out.count() == trades.count()
