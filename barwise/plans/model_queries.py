@@ -169,15 +169,15 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 8,
     data, numeric, categorical = model_frame(trades)
     folds = val.purged_kfold(trades)
     feats = numeric + categorical
-    data = data.cache()
-    results = []
-    for fold_id in sorted(r[0] for r in folds.select("fold").distinct().collect()):
+    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
+
+    def one(fold_id: int):
         f = folds.where(F.col("fold") == fold_id)
         train = data.join(f.where(F.col("role") == "train").select("trade_id"), "trade_id", "left_semi")
         test = data.join(f.where(F.col("role") == "test").select("trade_id"), "trade_id", "left_semi")
         stats = train.agg(F.avg(ml.LABEL).alias("r"), F.count(F.lit(1)).alias("n")).first()
         if stats["n"] == 0 or stats["r"] in (0.0, 1.0):
-            continue
+            return None
         tr = ml.class_weights(ml.fill_modes(train, train, categorical))
         te = ml.fill_modes(train, test, categorical)
         pipe = ml.logreg(numeric, categorical)
@@ -203,7 +203,12 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 8,
         ref = ap.where(F.col("_rep") == -1).select(F.col("ap").alias("_ap0"))
         drops = ap.where(F.col("_rep") >= 0).crossJoin(ref).groupBy("_feat").agg(
             F.avg(F.col("_ap0") - F.col("ap")).alias("drop"))
-        results.append(drops.withColumn("fold", F.lit(fold_id)).withColumn("n_test", F.lit(test.count())))
+        return drops.withColumn("fold", F.lit(fold_id)).withColumn("n_test", F.lit(test.count()))
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(fold_ids) or 1) as ex:
+        results = [r for r in ex.map(one, fold_ids) if r is not None]
     allr = results[0]
     for r in results[1:]:
         allr = allr.unionByName(r)
