@@ -116,18 +116,54 @@ def first_touch(signals: DataFrame, bars: DataFrame, exits: DataFrame) -> DataFr
         ).alias("_imm"),
     )
 
-    # Per candidate bar and exit variant: hit code in priority order.
-    j = cand.join(levels, KEY)
-    stop_hit = F.when(F.col("_s") < 0, F.col("high") >= F.col("sl")).otherwise(F.col("low") <= F.col("sl"))
-    tgt_hit = F.when(F.col("_s") < 0, F.col("low") <= F.col("tp")).otherwise(F.col("high") >= F.col("tp"))
-    time_hit = F.col("_dl").isNotNull() & (F.col("bts") + five_min() >= F.col("_dl"))
-    code = F.when(stop_hit, 1).when(tgt_hit, 2).when(time_hit, 3)
-    price = F.when(stop_hit, F.col("sl")).when(tgt_hit, F.col("tp")).otherwise(F.col("close"))
-    j = j.withColumn("_code", code).withColumn("_px", price)
-    agg = j.groupBy(*KEY, "_xid").agg(
-        F.min(F.when(F.col("_code").isNotNull(), F.struct("bts", "_code", "_px"))).alias("_hit"),
-        F.max(F.struct("bts", "close")).alias("_last"),
-    )
+    # One pass over the (signal, bar) pairs: for every distinct stop level,
+    # target level and deadline of the grid, the first bar reaching it.  The
+    # variants are then resolved on one row per signal, so the pairs are
+    # never multiplied by the number of exit variants.
+    grid = exits.select("sl_atr", "tp_atr", "time_exit_h").collect()
+    sl_vals = sorted({r[0] for r in grid if r[0] is not None})
+    tp_vals = sorted({r[1] for r in grid if r[1] is not None})
+    dl_vals = sorted({r[2] for r in grid if r[2] is not None})
+    sig_cols = [*KEY, "_s", "entry", "atr_1h"] + (["_sl_in", "_tp_in"] if given else [])
+    j = cand.join(s.select(*sig_cols), KEY)
+    short = F.col("_s") < 0
+
+    def stop_level(v):
+        return F.col("_sl_in") if given else F.col("entry") - F.col("_s") * F.lit(v) * F.col("atr_1h")
+
+    def tgt_level(v):
+        return F.col("_tp_in") if given else F.col("entry") + F.col("_s") * F.lit(v) * F.col("atr_1h")
+
+    aggs = [F.max(F.struct("bts", "close")).alias("_last")]
+    for i, v in enumerate(sl_vals if not given else [None]):
+        hit = F.when(short, F.col("high") >= stop_level(v)).otherwise(F.col("low") <= stop_level(v))
+        aggs.append(F.min(F.when(hit, F.col("bts"))).alias(f"_fs{i}"))
+    for i, v in enumerate(tp_vals if not given else [None]):
+        hit = F.when(short, F.col("low") <= tgt_level(v)).otherwise(F.col("high") >= tgt_level(v))
+        aggs.append(F.min(F.when(hit, F.col("bts"))).alias(f"_ft{i}"))
+    for i, h in enumerate(dl_vals):
+        due = F.col("bts") + five_min() >= F.col("ts") + F.expr(f"INTERVAL {int(round(h * 3600))} SECONDS")
+        aggs.append(F.min(F.when(due, F.struct("bts", "close"))).alias(f"_fd{i}"))
+    agg = j.groupBy(*KEY).agg(*aggs)
+
+    def pick(values, prefix, param):
+        if given and prefix in ("_fs", "_ft"):
+            return F.col(f"{prefix}0")
+        if not values:
+            return F.lit(None)
+        return F.coalesce(*[F.when(F.col(param) == F.lit(v), F.col(f"{prefix}{i}")) for i, v in enumerate(values)])
+
+    per = levels.join(exits.select("_xid", "sl_atr", "tp_atr", "time_exit_h"), "_xid").join(agg, KEY, "left")
+    t_s = pick(sl_vals, "_fs", "sl_atr")
+    t_t = pick(tp_vals, "_ft", "tp_atr")
+    d = pick(dl_vals, "_fd", "time_exit_h")
+    per = per.withColumn("_ts_", t_s).withColumn("_tt_", t_t).withColumn("_d_", d)
+    tmin = F.least(F.col("_ts_"), F.col("_tt_"), F.col("_d_.bts"))
+    code = (F.when(F.col("_ts_") == tmin, 1).when(F.col("_tt_") == tmin, 2)
+            .when(F.col("_d_.bts") == tmin, 3))
+    px = F.when(code == 1, F.col("sl")).when(code == 2, F.col("tp")).otherwise(F.col("_d_.close"))
+    hit = F.when(tmin.isNotNull(), F.struct(tmin.alias("bts"), code.alias("_code"), px.alias("_px")))
+    agg = per.select(*KEY, "_xid", hit.alias("_hit"), "_last")
 
     res = levels.join(agg, [*KEY, "_xid"], "left").join(imm, [*KEY, "_xid"], "left")
 

@@ -516,3 +516,101 @@ def breakout_retest_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     rs = feat.relative_strength(bars)
     liquid = feat.liquidity_filter(bars)
     return sig.breakout_retest_signals(bars, rs, liquid)
+
+
+EXIT_VARIANT_SWEEP_SQL = """
+WITH bars AS (
+  SELECT symbol, ts, high, low, close FROM candles
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ingested_at DESC) = 1
+),
+s AS (
+  SELECT variant_id, symbol, ts, side, entry, atr_1h FROM signals WHERE atr_1h > 0
+  QUALIFY row_number() OVER (PARTITION BY variant_id, symbol, ts ORDER BY entry, atr_1h, side) = 1
+),
+g AS (SELECT * FROM (VALUES (2.0, 8.0, NULL), (2.0, 8.0, 72.0), (2.0, 12.0, NULL), (2.0, 12.0, 72.0),
+                            (2.5, 8.0, NULL), (2.5, 8.0, 72.0), (2.5, 12.0, NULL), (2.5, 12.0, 72.0))
+      v(sl_atr, tp_atr, time_exit_h)),
+lv AS (
+  SELECT s.*, g.*, CASE lower(trim(side)) WHEN 'long' THEN 1 ELSE -1 END AS sg,
+         entry - CASE lower(trim(side)) WHEN 'long' THEN 1 ELSE -1 END * sl_atr * atr_1h AS sl,
+         entry + CASE lower(trim(side)) WHEN 'long' THEN 1 ELSE -1 END * tp_atr * atr_1h AS tp
+  FROM s, g
+),
+imm AS (
+  SELECT lv.variant_id, lv.symbol, lv.ts, lv.sl_atr, lv.tp_atr, lv.time_exit_h FROM lv
+  JOIN bars b ON b.symbol = lv.symbol AND b.ts + INTERVAL 5 MINUTE = lv.ts
+  WHERE (lv.sg < 0 AND b.high >= lv.sl) OR (lv.sg > 0 AND b.low <= lv.sl)
+),
+c AS (
+  SELECT lv.variant_id, lv.symbol, lv.ts, lv.sl_atr, lv.tp_atr, lv.time_exit_h, b.ts AS bts, b.close,
+         CASE WHEN (lv.sg < 0 AND b.high >= lv.sl) OR (lv.sg > 0 AND b.low <= lv.sl) THEN 1
+              WHEN (lv.sg < 0 AND b.low <= lv.tp) OR (lv.sg > 0 AND b.high >= lv.tp) THEN 2
+              WHEN lv.time_exit_h IS NOT NULL AND b.ts + INTERVAL 5 MINUTE >= lv.ts + to_seconds(CAST(lv.time_exit_h * 3600 AS BIGINT)) THEN 3 END AS code
+  FROM lv JOIN bars b ON b.symbol = lv.symbol AND b.ts >= lv.ts
+),
+k AS (SELECT variant_id, symbol, ts, sl_atr, tp_atr, coalesce(time_exit_h, -1) AS h FROM lv),
+fh AS (SELECT variant_id, symbol, ts, sl_atr, tp_atr, coalesce(time_exit_h, -1) AS h, min(bts) AS hts
+       FROM c WHERE code IS NOT NULL GROUP BY ALL),
+lb AS (SELECT variant_id, symbol, ts, sl_atr, tp_atr, coalesce(time_exit_h, -1) AS h, max(bts) AS lts FROM c GROUP BY ALL),
+cc AS (SELECT *, coalesce(time_exit_h, -1) AS h FROM c),
+o AS (
+  SELECT lv.variant_id, lv.symbol, lv.ts, lv.sl_atr, lv.tp_atr, lv.time_exit_h, lv.sg, lv.entry, lv.sl,
+         CASE WHEN imm.ts IS NOT NULL THEN lv.ts WHEN fh.hts IS NOT NULL THEN fh.hts + INTERVAL 5 MINUTE
+              ELSE lb.lts + INTERVAL 5 MINUTE END AS exit_ts,
+         CASE WHEN imm.ts IS NOT NULL THEN lv.sl WHEN ch.code = 1 THEN lv.sl WHEN ch.code = 2 THEN lv.tp
+              WHEN ch.code = 3 THEN ch.close ELSE cl.close END AS exit,
+         imm.ts IS NOT NULL AS is_imm,
+         imm.ts IS NOT NULL OR lb.lts IS NOT NULL AS has_row
+  FROM lv
+  LEFT JOIN imm ON imm.variant_id = lv.variant_id AND imm.symbol = lv.symbol AND imm.ts = lv.ts
+       AND imm.sl_atr = lv.sl_atr AND imm.tp_atr = lv.tp_atr AND coalesce(imm.time_exit_h, -1) = coalesce(lv.time_exit_h, -1)
+  LEFT JOIN fh ON fh.variant_id = lv.variant_id AND fh.symbol = lv.symbol AND fh.ts = lv.ts AND fh.sl_atr = lv.sl_atr
+       AND fh.tp_atr = lv.tp_atr AND fh.h = coalesce(lv.time_exit_h, -1)
+  LEFT JOIN lb ON lb.variant_id = lv.variant_id AND lb.symbol = lv.symbol AND lb.ts = lv.ts AND lb.sl_atr = lv.sl_atr
+       AND lb.tp_atr = lv.tp_atr AND lb.h = coalesce(lv.time_exit_h, -1)
+  LEFT JOIN cc ch ON ch.variant_id = lv.variant_id AND ch.symbol = lv.symbol AND ch.ts = lv.ts AND ch.sl_atr = lv.sl_atr
+       AND ch.tp_atr = lv.tp_atr AND ch.h = coalesce(lv.time_exit_h, -1) AND ch.bts = fh.hts
+  LEFT JOIN cc cl ON cl.variant_id = lv.variant_id AND cl.symbol = lv.symbol AND cl.ts = lv.ts AND cl.sl_atr = lv.sl_atr
+       AND cl.tp_atr = lv.tp_atr AND cl.h = coalesce(lv.time_exit_h, -1) AND cl.bts = lb.lts
+),
+q AS (
+  SELECT *, CASE WHEN abs(entry - sl) = 0 THEN 0.0
+                 WHEN 100.0 / abs(entry - sl) * entry > 5000.0 THEN 5000.0 / entry ELSE 100.0 / abs(entry - sl) END AS qty
+  FROM o WHERE has_row
+),
+p AS (
+  SELECT *, sg * (exit - entry) * qty - CASE WHEN is_imm THEN 2 * 0.00055 * entry * qty
+                                             ELSE 0.00055 * (entry + exit) * qty END AS pnl
+  FROM q
+),
+r AS (SELECT *, CASE WHEN qty <> 0 THEN pnl / (abs(entry - sl) * qty) END AS pnl_R FROM p),
+cum AS (
+  SELECT *, sum(coalesce(pnl_R, 0)) OVER w AS cr FROM r
+  WINDOW w AS (PARTITION BY variant_id, sl_atr, tp_atr, coalesce(time_exit_h, -1) ORDER BY exit_ts, symbol, ts
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+dd AS (
+  SELECT *, greatest(max(cr) OVER w, 0) - cr AS fall FROM cum
+  WINDOW w AS (PARTITION BY variant_id, sl_atr, tp_atr, coalesce(time_exit_h, -1) ORDER BY exit_ts, symbol, ts
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT variant_id, CAST(sl_atr AS DOUBLE) AS sl_atr, CAST(tp_atr AS DOUBLE) AS tp_atr,
+       CAST(time_exit_h AS DOUBLE) AS time_exit_h, count(*) AS n,
+       count_if(pnl_R > 0) / count(*) AS win_rate, avg(pnl_R) AS avg_R,
+       CASE WHEN sum(CASE WHEN pnl_R < 0 THEN pnl_R END) < 0
+            THEN coalesce(sum(CASE WHEN pnl_R > 0 THEN pnl_R END), 0) / abs(sum(CASE WHEN pnl_R < 0 THEN pnl_R END)) END AS profit_factor,
+       max(fall) AS max_dd_R
+FROM dd GROUP BY variant_id, sl_atr, tp_atr, time_exit_h
+"""
+
+
+SWEEP_LEADERBOARD_SQL = f"""
+WITH sw AS ({EXIT_VARIANT_SWEEP_SQL}),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY profit_factor DESC NULLS LAST, avg_R DESC NULLS LAST,
+                                 max_dd_R ASC NULLS LAST, win_rate DESC NULLS LAST, variant_id, sl_atr, tp_atr,
+                                 time_exit_h NULLS FIRST) AS INT) AS rank, *
+  FROM sw
+)
+SELECT rank, variant_id, sl_atr, tp_atr, time_exit_h, n, win_rate, avg_R, profit_factor, max_dd_R FROM r WHERE rank <= 15
+"""

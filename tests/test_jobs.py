@@ -18,3 +18,13 @@ def test_breakout_retest_runs(spark, sf01):
     df = j.breakout_retest_signals(spark, sf01)
     assert set(df.columns) >= {"symbol", "ts", "entry", "don_break_level", "side"}
     assert df.count() >= 0
+
+
+def test_exit_variant_sweep_matches_sql(spark, sf01):
+    from oracle import assert_same, duck
+    assert_same(j.exit_variant_sweep(spark, sf01), duck(sf01), j.EXIT_VARIANT_SWEEP_SQL, None, rel=1e-7, abs_=1e-9)
+
+
+def test_sweep_leaderboard_matches_sql(spark, sf01):
+    from oracle import assert_same, duck
+    assert_same(j.sweep_leaderboard(spark, sf01), duck(sf01), j.SWEEP_LEADERBOARD_SQL, None, rel=1e-7, abs_=1e-9)
