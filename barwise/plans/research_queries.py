@@ -295,7 +295,8 @@ def trade_kpis_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TRADE_KPIS_SQL = """
 WITH g AS (
-  SELECT symbol, pullback_type, entry_rule, don_break_len, regime_up, count(*) AS n, count_if(pnl > 0) AS wins,
+  SELECT symbol, pullback_type, entry_rule, don_break_len, regime_up, count(*) AS n,
+         count(*) FILTER (WHERE pnl > 0) AS wins,
          sum(CASE WHEN pnl > 0 THEN pnl END) AS gp, sum(CASE WHEN pnl <= 0 THEN pnl END) AS gl,
          avg(pnl) AS mean_pnl, quantile_cont(pnl, 0.5) AS median_pnl, avg(pnl_R) AS mean_R,
          quantile_cont(pnl_R, 0.5) AS median_R,
