@@ -596,7 +596,7 @@ dd AS (
 )
 SELECT variant_id, CAST(sl_atr AS DOUBLE) AS sl_atr, CAST(tp_atr AS DOUBLE) AS tp_atr,
        CAST(time_exit_h AS DOUBLE) AS time_exit_h, count(*) AS n,
-       count_if(pnl_R > 0) / count(*) AS win_rate, avg(pnl_R) AS avg_R,
+       count(*) FILTER (WHERE pnl_R > 0) / count(*) AS win_rate, avg(pnl_R) AS avg_R,
        CASE WHEN sum(CASE WHEN pnl_R < 0 THEN pnl_R END) < 0
             THEN coalesce(sum(CASE WHEN pnl_R > 0 THEN pnl_R END), 0) / abs(sum(CASE WHEN pnl_R < 0 THEN pnl_R END)) END AS profit_factor,
        max(fall) AS max_dd_R
