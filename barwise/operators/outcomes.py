@@ -168,11 +168,15 @@ def first_touch(signals: DataFrame, bars: DataFrame, exits: DataFrame) -> DataFr
     res = levels.join(agg, [*KEY, "_xid"], "left").join(imm, [*KEY, "_xid"], "left")
 
     # No deadline and nothing hit inside the shared window: continue day by day.
-    unresolved = res.where(
-        F.col("_dl").isNull() & F.col("_hit").isNull() & ~F.col("_imm") & F.col("_last").isNotNull()
-    ).select(*KEY, "_xid", "_s", "sl", "tp", F.col("_last.bts").alias("_after"))
-    tail = _touch_after(unresolved, b)
-    res = res.join(tail, [*KEY, "_xid"], "left")
+    if any(r[2] is None for r in grid):
+        unresolved = res.where(
+            F.col("_dl").isNull() & F.col("_hit").isNull() & ~F.col("_imm") & F.col("_last").isNotNull()
+        ).select(*KEY, "_xid", "_s", "sl", "tp", F.col("_last.bts").alias("_after"))
+        tail = _touch_after(unresolved, b)
+        res = res.join(tail, [*KEY, "_xid"], "left")
+    else:
+        res = res.withColumn("_thit", F.lit(None).cast("struct<bts:timestamp,_code:int,_px:double>")).withColumn(
+            "_tlast", F.lit(None).cast("struct<bts:timestamp,close:double>"))
 
     reason = (
         F.when(F.col("_imm"), F.lit("immediate_sl"))
