@@ -310,8 +310,14 @@ def breakout_retest_signals(bars: DataFrame, rs: DataFrame | None = None, liquid
     # Bars overlapping the day's band inside its retest reach.
     lo_rn = F.col("_r0") - retest_bars
     reach = nxt.select("symbol", "day", "level", lo_rn.alias("_lo"), (F.col("_r1") - 1).alias("_hi"))
-    cand = b.select("symbol", F.col("_rn").alias("_j"), F.col("high").alias("_h"), F.col("low").alias("_l"))
-    over = reach.join(cand, "symbol").where(
+    # Equi-join on (symbol, row block): a day's reach spans a few blocks of
+    # ``retest_bars`` rows, so each day meets only the bars it can reach.
+    blk = F.lit(retest_bars)
+    reach = reach.withColumn("_b", F.explode(F.sequence(
+        F.floor(F.greatest(F.col("_lo"), F.lit(1)) / blk).cast("long"), F.floor(F.col("_hi") / blk).cast("long"))))
+    cand = b.select("symbol", F.col("_rn").alias("_j"), F.col("high").alias("_h"), F.col("low").alias("_l"),
+                    F.floor(F.col("_rn") / blk).cast("long").alias("_b"))
+    over = reach.join(cand, ["symbol", "_b"]).where(
         (F.col("_j") >= F.col("_lo")) & (F.col("_j") <= F.col("_hi"))
         & (F.col("_l") <= F.col("level") * (1 + band)) & (F.col("_h") >= F.col("level") * (1 - band)))
     marks = over.select("symbol", "day", F.col("_j").alias("_rn"), F.lit(0).alias("_tag"), F.col("_j").alias("_ov"))
