@@ -34,7 +34,12 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         return conf
     if fallback is None:
         fallback = tempfile.mkdtemp(prefix="barwise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", fallback)
+    try:
+        spark.conf.set("spark.checkpoint.dir", fallback)
+    except Exception:
+        # Some deployments refuse runtime changes of core settings; the
+        # folder is then only used by this process.
+        pass
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
