@@ -43,3 +43,24 @@ SMOKE = [q.missingness_report_query, q.feature_profile_query, q.feature_roles_qu
 @pytest.mark.parametrize("fn", SMOKE, ids=[f.__name__ for f in SMOKE])
 def test_runs(spark, sf01, fn):
     assert fn(spark, sf01).count() >= 0
+
+
+def test_decile_cutpoints_match_exact_quantiles(spark):
+    """At the scale where features pass the minimums, cuts equal DuckDB's exact quantiles."""
+    import os
+
+    import duckdb
+
+    from conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.1")
+    got = {r["feature"]: (r["n_values"], r["status"], r["cuts"]) for r in q.decile_cutpoints_query(spark, base).collect()}
+    assert any(s == "ok" for _, s, _ in got.values())
+    con = duckdb.connect()
+    for f, (n, status, cuts) in got.items():
+        expr = f"CAST({f} AS DOUBLE)"
+        cnt, qs = con.execute(f"SELECT count({expr}), quantile_cont({expr}, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) "
+                              f"FROM '{base}/trades.parquet'").fetchone()
+        assert cnt == n
+        if status == "ok":
+            assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(qs, cuts))
