@@ -64,3 +64,34 @@ def test_decile_cutpoints_match_exact_quantiles(spark):
         assert cnt == n
         if status == "ok":
             assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(qs, cuts))
+
+
+def test_recent_winrate_matches_brute_force(spark, sf01):
+    """Previous-20/50 win rates and the pre-trade EWM, recomputed trade by trade in pandas."""
+    import os
+
+    import numpy as np
+    import pandas as pd
+
+    got = q.recent_winrate_query(spark, sf01).toPandas().set_index("trade_id")
+    t = pd.read_parquet(os.path.join(sf01, "trades.parquet"))
+    t["win"] = np.where(t["pnl_R"].isna(), np.nan, (t["pnl_R"] > 0).astype(float))
+    t["_null_exit"] = t["exit_ts"].isna()
+    a = 1 - 0.5 ** (1 / 20)
+    for _, g in t.sort_values(["variant_id", "_null_exit", "exit_ts", "trade_id"]).groupby("variant_id"):
+        wins = g["win"].to_numpy()
+        ids = g["trade_id"].to_numpy()
+        y = None
+        for i, tid in enumerate(ids):
+            prev20 = wins[max(0, i - 20):i]
+            prev50 = wins[max(0, i - 50):i]
+            exp20 = np.nanmean(prev20) if np.any(~np.isnan(prev20)) else None
+            exp50 = np.nanmean(prev50) if np.any(~np.isnan(prev50)) else None
+            row = got.loc[tid]
+            for exp, col in ((exp20, "wr_20"), (exp50, "wr_50"), (y, "ewm_20")):
+                if exp is None:
+                    assert pd.isna(row[col])
+                else:
+                    assert abs(row[col] - exp) < 1e-9
+            if not np.isnan(wins[i]):
+                y = wins[i] if y is None else (1 - a) * y + a * wins[i]
