@@ -47,3 +47,35 @@ def test_trade_feature_backfill_keeps_present_values(spark, sf01):
     j = trades.select("trade_id", F.col("rv_3d").alias("orig")).join(out, "trade_id")
     assert j.where(F.col("orig").isNotNull() & (F.col("orig") != F.col("rv_3d"))).count() == 0
     assert out.count() == trades.count()
+
+
+def test_non_overlapping_matches_brute_force(spark, sf01):
+    """Statuses and lock times recomputed per variant and symbol in plain Python."""
+    import datetime as dt
+
+    from barwise.operators import outcomes as out_ops
+
+    labelled, _ = q.labelled_outcomes(spark, sf01)
+    rows = labelled.select("variant_id", "symbol", "ts", "exit_ts").collect()
+    got = {(r["variant_id"], r["symbol"], r["ts"]): (r["status"], r["lock_until"])
+           for r in out_ops.non_overlapping(labelled).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["variant_id"], r["symbol"]), []).append((r["ts"], r["exit_ts"]))
+    two_h, cool = dt.timedelta(hours=2), dt.timedelta(minutes=240)
+    for (v, s), evs in groups.items():
+        last = None
+        for ts, ex in sorted(evs):
+            if last is None:
+                st = "kept"
+            elif ts < last[0] + two_h:
+                st = "dedup_entry"
+            elif ts < last[1]:
+                st = "in_position"
+            elif ts < last[1] + cool:
+                st = "cooldown"
+            else:
+                st = "kept"
+            if st == "kept":
+                last = (ts, ex)
+            assert got[(v, s, ts)] == (st, last[1] + cool)
