@@ -428,3 +428,29 @@ def trade_feature_backfill_query(spark: SparkSession, base_dir: str) -> DataFram
     path = scratch_path(spark, "trades-enriched")
     enriched.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("trade_id", *BACKFILL_COLUMNS, "n_filled")
+
+
+EXCURSIONS_SQL = f"""
+WITH ft AS ({FIRST_TOUCH_LABELS_SQL}),
+bb AS (
+  SELECT symbol, ts, high, low FROM candles
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ingested_at DESC) = 1
+),
+a AS (
+  SELECT variant_id, symbol, ts, arg_min(atr_1h, (entry, atr_1h, side)) AS atr_1h
+  FROM signals WHERE atr_1h > 0 GROUP BY 1, 2, 3
+),
+x AS (
+  SELECT ft.variant_id, ft.symbol, ft.ts, ft.side, ft.entry, ft.exit_reason, max(b.high) AS hi, min(b.low) AS lo
+  FROM ft LEFT JOIN bb b ON b.symbol = ft.symbol AND b.ts >= ft.ts AND b.ts + INTERVAL 5 MINUTE <= ft.exit_ts
+  GROUP BY ALL
+)
+SELECT x.variant_id, x.symbol, x.ts,
+       CASE WHEN x.exit_reason = 'immediate_sl' THEN 0.0
+            ELSE greatest(CASE WHEN lower(trim(x.side)) = 'short' THEN x.hi - x.entry ELSE x.entry - x.lo END / a.atr_1h, 0.0)
+       END AS mae_over_atr,
+       CASE WHEN x.exit_reason = 'immediate_sl' THEN 0.0
+            ELSE greatest(CASE WHEN lower(trim(x.side)) = 'short' THEN x.entry - x.lo ELSE x.hi - x.entry END / a.atr_1h, 0.0)
+       END AS mfe_over_atr
+FROM x JOIN a USING (variant_id, symbol, ts)
+"""

@@ -79,3 +79,7 @@ def test_non_overlapping_matches_brute_force(spark, sf01):
             if st == "kept":
                 last = (ts, ex)
             assert got[(v, s, ts)] == (st, last[1] + cool)
+
+
+def test_excursions_match_sql(spark, sf01):
+    assert_same(q.excursions_query(spark, sf01), duck(sf01), q.EXCURSIONS_SQL, None, rel=1e-9, abs_=1e-12)
