@@ -1,0 +1,46 @@
+"""Token ids of whole texts by way of their repeated chunks.
+
+Byte-level tokenizers split a text before they merge bytes, and never join a
+word to the space after it.  So a text can be cut before each space that
+follows a visible character, and a chunk that was seen before needs no work.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+#: White space, then a space, then more white space: here a piece may span the space between.
+SPANNED = re.compile(r"\s (?:\s|\Z)")
+CUT = re.compile(r"(?<=\S)(?= )")
+
+#: Chunks kept by one task, about 100 bytes each.
+KEPT = 500_000
+
+
+class Known(dict):
+    """What ``make`` gave for each key, with ``lead`` put before it; starts anew once it is full."""
+
+    def __init__(self, make: Callable[[str], bytes], lead: str = ""):
+        self.make, self.lead = make, lead
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= KEPT:
+            self.clear()
+        ids = self[chunk] = self.make(self.lead + chunk)
+        return ids
+
+
+class ChunkEncoder:
+    """Encodes texts with ``make``, which turns a chunk into its ids as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.plain, self.spaced = Known(make, ""), Known(make, " ")
+
+    def encode(self, text: str) -> bytes:
+        if not text:
+            return b""
+        if SPANNED.search(text):
+            return b"".join(map(self.plain.__getitem__, CUT.split(text)))
+        first, *rest = text.split(" ")
+        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
