@@ -188,13 +188,13 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", html:
     Pages without a host have no template.  Templates are joined to the pages
     by host; Spark broadcasts them if they are small and splits large hosts.
     """
-    templates = site_templates(pages, url, html).withColumnRenamed("host", "__host")
+    templates = site_templates(pages, url, html).toDF("__host", "__template")
     joined = pages.withColumn("__host", host(F.col(f"`{url}`"))).join(templates, "__host", "left")
 
     def make():
         return lambda texts, found: [[main_text(t, frozenset(f or ())) if t else "" for t, f in zip(texts, found)]]
 
-    return map_texts(joined, html, keep, "text string", make, ["template"])
+    return map_texts(joined, html, keep, "text string", make, ["__template"])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -102,7 +102,10 @@ def suffix_automaton(seq: np.ndarray, n_classes: int) -> np.ndarray:
 
 
 def count_phrases(table: np.ndarray, segments: np.ndarray) -> np.ndarray:
-    """Greedy phrases of each segment; ``segments`` has a row for each position and a column for each segment."""
+    """Greedy phrases of each segment; ``segments`` has a row for each position and a column for each segment.
+
+    A character that the sample lacks begins the phrase of what follows it.
+    """
     flat, width = table.ravel(), table.shape[1]
     state = np.zeros(segments.shape[1], dtype=np.int32)
     ended = np.zeros(segments.shape[1], dtype=np.int32)
@@ -110,7 +113,7 @@ def count_phrases(table: np.ndarray, segments: np.ndarray) -> np.ndarray:
         state = flat[state * width + row]
         ended += state < 0
         state &= 0x7FFFFFFF
-    return ended + (segments[0] != PAD)
+    return ended + ((segments[0] != PAD) & (table[0, segments[0]] >= 0))
 
 
 def parse_bits(texts: list[np.ndarray], tables: list[tuple[np.ndarray, float]]) -> np.ndarray:
