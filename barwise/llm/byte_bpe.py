@@ -15,7 +15,7 @@ UTF-8 bytes are complete, whatever the token boundaries are.
 from __future__ import annotations
 
 import base64
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -173,21 +173,27 @@ class StreamDecoder:
         return rest.decode("utf-8", "replace")
 
 
-def _rank_lines(docs: DataFrame, rank_file: str) -> list[str]:
+@lru_cache(maxsize=1)
+def load_transducer(rank_lines: str) -> MergeTransducer:
+    """The transducer of a Python worker, which later tasks use again with the states made so far."""
+    return MergeTransducer(read_ranks(rank_lines.splitlines()))
+
+
+def _rank_lines(rank_file: str) -> str:
     # The vocabulary is a file of the driver; it goes to the tasks as it is.
     with open(rank_file) as f:
-        return f.read().splitlines()
+        return f.read()
 
 
 def encode_texts(docs: DataFrame, keep: list[str], rank_file: str, text: str = "text") -> DataFrame:
     """``keep`` columns of every row with ``ids``, the token ids of its whole text; null counts as empty."""
-    lines = docs.sparkSession.sparkContext.broadcast(_rank_lines(docs, rank_file))
+    lines = docs.sparkSession.sparkContext.broadcast(_rank_lines(rank_file))
 
     def make():
         import regex
 
         pieces = regex.compile(PATTERN).findall
-        machine = MergeTransducer(read_ranks(lines.value))
+        machine = load_transducer(lines.value)
         known = Known(lambda piece: np.array(machine.encode(piece.encode("utf-8", "surrogatepass")), dtype="<u4").tobytes())
         chunks = ChunkEncoder(lambda chunk: b"".join(map(known.__getitem__, pieces(chunk))))
 
@@ -204,14 +210,14 @@ def encode_texts(docs: DataFrame, keep: list[str], rank_file: str, text: str = "
 
 def decode_ids(encoded: DataFrame, keep: list[str], rank_file: str, ids: str = "ids") -> DataFrame:
     """``keep`` columns of every row with ``decoded``, the text of its ids; null counts as no ids."""
-    lines = encoded.sparkSession.sparkContext.broadcast(_rank_lines(encoded, rank_file))
+    lines = encoded.sparkSession.sparkContext.broadcast(_rank_lines(rank_file))
     kept = encoded.select(*keep, ids)
     schema = kept.drop(ids).schema.add("decoded", "string")
 
     def run(batches):
         import pyarrow as pa
 
-        decoder = StreamDecoder({i: b for b, i in read_ranks(lines.value).items()})
+        decoder = StreamDecoder(load_transducer(lines.value).bytes_of)
         for batch in batches:
             texts = [decoder.feed((row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0)).tolist()) + decoder.end()
                      for row in batch.column(len(keep))]
