@@ -217,7 +217,7 @@ def decode_ids(encoded: DataFrame, keep: list[str], rank_file: str, ids: str = "
     def run(batches):
         import pyarrow as pa
 
-        decoder = StreamDecoder(load_transducer(lines.value).bytes_of)
+        decoder = StreamDecoder({i: b for b, i in read_ranks(lines.value.splitlines()).items()})
         for batch in batches:
             texts = [decoder.feed((row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0)).tolist()) + decoder.end()
                      for row in batch.column(len(keep))]

@@ -14,8 +14,8 @@ from collections.abc import Callable
 SPANNED = re.compile(r"\s (?:\s|\Z)")
 CUT = re.compile(r"(?<=\S)(?= )")
 
-#: Chunks kept by one task, about 100 bytes each.
-KEPT = 500_000
+#: Chunks kept by one task, about 200 bytes each.
+KEPT = 200_000
 
 
 class Known(dict):

@@ -15,6 +15,7 @@ sequence needs no padding.  So no padding is left at all.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -113,6 +114,17 @@ def _powers(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int
     return out
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(model: str):
+    """The tokenizer of a Python worker, which later tasks use again: a new one each time takes memory that does not come back."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text: str = "text", length: int = 2048,
                    end_id: int = 1) -> DataFrame:
     """One row per piece of a document, with the ``keep`` columns of its row.
@@ -134,11 +146,8 @@ def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text:
 
     def run(batches):
         import pyarrow as pa
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer = load_tokenizer(model.value)
         chunks = ChunkEncoder(lambda c: np.array(tokenizer.encode(c, add_special_tokens=False).ids, dtype="<u4").tobytes())
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
