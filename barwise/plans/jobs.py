@@ -348,7 +348,10 @@ def partial_trail_labels(signals: DataFrame, bars: DataFrame, sl_atr=2.0, tp_atr
 
     Phase 1 is the first-touch scan with the first target as the target;
     phase 2 scans the bars after the first-target bar with running extremes
-    (a window per signal over its bounded horizon).
+    from that bar on (a window per signal over its bounded horizon).  In one
+    bar the break-even stop comes first, then the target, then the trail.  The
+    first bar to close at or after the deadline ends the trade, also after a
+    gap; without one it is closed at the last close.
     """
     spark = signals.sparkSession
     base = out.labellable_signals(signals)
@@ -363,31 +366,32 @@ def partial_trail_labels(signals: DataFrame, bars: DataFrame, sl_atr=2.0, tp_atr
     hs = hs.withColumn("_be", F.col("entry") if breakeven else F.col("sl0")).withColumn(
         "_deadline", F.col("ts") + F.expr(f"INTERVAL {int(time_exit_h * 3600)} SECONDS"))
     b = bars.select("symbol", F.col("ts").alias("bts"), "high", "low", "close")
-    days = hs.select(*KEY, "exit_ts", "_deadline", F.explode(F.sequence(
-        F.to_date("exit_ts"), F.to_date("_deadline"), F.expr("INTERVAL 1 DAY"))).alias("_day"))
-    j = days.join(b.withColumn("_day", F.to_date("bts")), ["symbol", "_day"]).where(
-        (F.col("bts") + F.expr("INTERVAL 5 MINUTES") > F.col("exit_ts")) & (F.col("bts") + F.expr("INTERVAL 5 MINUTES") <= F.col("_deadline") + F.expr("INTERVAL 5 MINUTES")))
-    j = j.join(hs.select(*KEY, "_s", "_tp", "_be", "atr_1h", "entry", "sl0"), KEY)
+    closed = F.col("bts") + F.expr("INTERVAL 5 MINUTES")
+    hs = asof_join(hs, b.select("symbol", closed.alias("_end")), ["symbol"], "_deadline", "_end", ["_end"], direction="forward")
+    hs = hs.withColumn("_end", F.coalesce("_end", "_deadline"))
+    days = hs.select(*KEY, "exit_ts", "_end", F.explode(F.sequence(
+        F.to_date(F.col("exit_ts") - F.expr("INTERVAL 5 MINUTES")), F.to_date("_end"), F.expr("INTERVAL 1 DAY"))).alias("_day"))
+    j = days.join(b.withColumn("_day", F.to_date("bts")), ["symbol", "_day"]).where(closed.between(F.col("exit_ts"), F.col("_end")))
+    j = j.join(hs.select(*KEY, "_s", "_tp", "_be", "_deadline", "atr_1h", "entry", "sl0"), KEY)
     wk = Window.partitionBy(*KEY).orderBy("bts").rowsBetween(Window.unboundedPreceding, -1)
     best = F.when(F.col("_s") < 0, F.min("low").over(wk)).otherwise(F.max("high").over(wk))
     j = j.withColumn("_best", F.coalesce(best, F.col("entry")))
     trail = F.col("_best") - F.col("_s") * trail_atr * F.col("atr_1h")
-    stop = F.when(F.col("_s") < 0, F.least(F.col("_be"), trail)).otherwise(F.greatest(F.col("_be"), trail))
-    j = j.withColumn("_stop", stop)
-    stop_hit = F.when(F.col("_s") < 0, F.col("high") >= F.col("_stop")).otherwise(F.col("low") <= F.col("_stop"))
+    reaches = lambda level: F.when(F.col("_s") < 0, F.col("high") >= level).otherwise(F.col("low") <= level)
+    stop_hit, trail_hit = reaches(F.col("_be")), reaches(trail)
     tgt_hit = F.when(F.col("_s") < 0, F.col("low") <= F.col("_tp")).otherwise(F.col("high") >= F.col("_tp"))
-    time_hit = F.col("bts") + F.expr("INTERVAL 5 MINUTES") >= F.col("_deadline")
-    code = F.when(stop_hit, 1).when(tgt_hit, 2).when(time_hit, 3)
-    px = F.when(stop_hit, F.col("_stop")).when(tgt_hit, F.col("_tp")).otherwise(F.col("close"))
-    first = j.withColumn("_c", code).withColumn("_px", px).where(F.col("_c").isNotNull()).groupBy(*KEY).agg(
-        F.min(F.struct("bts", "_c", "_px")).alias("_h"), F.max(F.struct("bts", "close")).alias("_l"))
+    time_hit = closed >= F.col("_deadline")
+    code = F.when(closed > F.col("exit_ts"), F.when(stop_hit, 1).when(tgt_hit, 2).when(trail_hit, 1).when(time_hit, 3))
+    px = F.when(stop_hit, F.col("_be")).when(tgt_hit, F.col("_tp")).when(trail_hit, trail).otherwise(F.col("close"))
+    first = j.withColumn("_c", code).withColumn("_px", px).groupBy(*KEY).agg(
+        F.min(F.when(F.col("_c").isNotNull(), F.struct("bts", "_c", "_px"))).alias("_h"), F.max(F.struct("bts", "close")).alias("_l"))
     h2 = hs.join(first, KEY, "left")
-    px2 = F.coalesce(F.col("_h._px"), F.col("exit"))
+    px2 = F.coalesce(F.col("_h._px"), F.col("_l.close"))
     reason2 = F.when(F.col("_h").isNull(), "end_of_data").otherwise(
         F.element_at(F.array(F.lit("trail"), F.lit("tp_final"), F.lit("time")), F.col("_h._c")))
     r2 = F.col("_s") * (px2 - F.col("entry")) / F.abs(F.col("entry") - F.col("sl0"))
     second = h2.select(*KEY, reason2.alias("exit_reason"),
-                       F.coalesce(F.col("_h.bts") + F.expr("INTERVAL 5 MINUTES"), F.col("exit_ts")).alias("exit_ts"),
+                       (F.coalesce("_h.bts", "_l.bts") + F.expr("INTERVAL 5 MINUTES")).alias("exit_ts"),
                        (0.5 * r1 + 0.5 * r2).alias("pnl_R"))
     return done.unionByName(second)
 

@@ -14,11 +14,6 @@ from barwise.operators import research as rs
 from barwise.operators import validation as val
 from barwise.session import read_table, scratch_path
 
-# Boosted trees: 200 trees at learning rate 0.2 keep the total shrinkage of
-# 800 trees at 0.05 while cutting the per-tree job overhead MLlib pays four times.
-GBT_TREES = 200
-GBT_STEP = 0.2
-
 
 def model_frame(trades: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     """Trades with the label ``y`` (good trade, R >= 0.5), numeric features as
@@ -39,7 +34,7 @@ def oof_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     trades = read_table(spark, base_dir, "trades")
     data, numeric, categorical = model_frame(trades)
     folds = val.purged_kfold(trades)
-    oof = ml.oof_scores(data, folds, numeric, categorical, trees=GBT_TREES, step=GBT_STEP)
+    oof = ml.oof_scores(data, folds, numeric, categorical)
     root = scratch_path(spark, "oof-models")
     oof.write.mode("overwrite").parquet(os.path.join(root, "oof"))
     stored = spark.read.parquet(os.path.join(root, "oof"))
@@ -47,7 +42,7 @@ def oof_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     unscored = eligible.join(stored, "trade_id", "left_anti").count()
     if unscored:
         raise RuntimeError(f"{unscored} eligible trades got no out-of-fold score")
-    ml.fit_and_save(data, numeric, categorical, os.path.join(root, "final"), trees=GBT_TREES, step=GBT_STEP)
+    ml.fit_and_save(data, numeric, categorical, os.path.join(root, "final"))
     return stored.select("trade_id", "fold", "y", "p_logreg", "p_gbt")
 
 
@@ -230,7 +225,7 @@ def average_precision(scored: DataFrame, keys: list[str]) -> DataFrame:
 def prune_features(spark: SparkSession, base_dir: str, k: int = 30) -> DataFrame:
     """Join two importance rankings (permutation drop and absolute logistic
     coefficients of standardised features) and list the k least important."""
-    perm = permutation_importance(spark, base_dir, repeats=4)
+    perm = permutation_importance(spark, base_dir)
     trades = read_table(spark, base_dir, "trades")
     data, numeric, categorical = model_frame(trades)
     pipe = ml.logreg(numeric, [])

@@ -27,7 +27,7 @@ def clean_values_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CLEAN_VALUES_SQL = """
-SELECT sym, regexp_replace(upper(trim(sym)), '^[0-9]+', '') AS norm_sym, count(*) AS n_rows
+SELECT sym, regexp_replace(upper(regexp_replace(sym, '^\\s+|\\s+$', '', 'g')), '^[0-9]+', '') AS norm_sym, count(*) AS n_rows
 FROM meta_scores WHERE sym IS NOT NULL GROUP BY sym
 """
 
@@ -84,11 +84,13 @@ def trade_targets_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return rs.trade_targets(_trades(spark, base_dir))
 
 
-def trade_targets_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Targets written as a table keyed by trade id and read back; label rates from it."""
+def trade_targets_query(spark: SparkSession, base_dir: str, rates_path: str | None = None) -> DataFrame:
+    """Targets written as a table keyed by trade id and read back; also writes the rate of each label."""
     path = scratch_path(spark, "targets")
     trade_targets_table(spark, base_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    targets = spark.read.parquet(path)
+    rs.label_rates(targets).write.parquet(rates_path or scratch_path(spark, "label-rates"))
+    return targets
 
 
 TRADE_TARGETS_SQL = """

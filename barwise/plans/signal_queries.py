@@ -129,8 +129,15 @@ FROM s LEFT JOIN LATERAL (
 """
 
 
-def score_coverage_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def _report(spark: SparkSession, name: str, table: DataFrame, path: str | None) -> None:
+    """Write a summary beside the result: to ``path``, or to a new folder in the shared one."""
+    table.write.parquet(path or scratch_path(spark, name))
+
+
+def score_coverage_query(spark: SparkSession, base_dir: str, rates_path: str | None = None) -> DataFrame:
+    """How each signal was scored; writes matched and scored rates per variant."""
     s = sig.score_coverage(_signals(spark, base_dir), read_table(spark, base_dir, "meta_scores"))
+    _report(spark, "score-coverage", score_coverage_rates(s), rates_path)
     return s.select(*SIG_KEY, "status")
 
 
@@ -154,8 +161,10 @@ FROM signals s LEFT JOIN g ON g.sym = s.symbol AND g.f = to_timestamp(floor(epoc
 """
 
 
-def signal_gates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def signal_gates_query(spark: SparkSession, base_dir: str, funnel_path: str | None = None) -> DataFrame:
+    """The first gate that each signal fails; writes the number of signals per variant and reason."""
     g = sig.signal_gates(_signals(spark, base_dir), read_table(spark, base_dir, "meta_scores"))
+    _report(spark, "gate-funnel", sig.gate_funnel(g), funnel_path)
     return g.select("variant_id", "symbol", "ts", "reason", "passed")
 
 
@@ -197,9 +206,11 @@ FROM signals s ASOF LEFT JOIN (SELECT *, ts + INTERVAL 5 MINUTE AS known FROM ba
 """
 
 
-def snap_to_bar_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def snap_to_bar_query(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Signals moved to the bar that closes next; writes the number of signals without one per symbol."""
     bars = load_clean_bars(spark, base_dir, ["close"])
-    snapped, _ = sig.snap_to_bar(_signals(spark, base_dir).select(*SIG_KEY), bars)
+    snapped, rejected = sig.snap_to_bar(_signals(spark, base_dir).select(*SIG_KEY), bars)
+    _report(spark, "snap-rejects", rejected, rejects_path)
     return snapped.select(*SIG_KEY, "snapped_ts", "snapped_close", "on_grid")
 
 
@@ -384,8 +395,10 @@ def attach_signal_features(trades: DataFrame, signals: DataFrame) -> tuple[DataF
     return res, rate
 
 
-def attach_signal_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    res, _ = attach_signal_features(read_table(spark, base_dir, "trades"), _signals(spark, base_dir))
+def attach_signal_features_query(spark: SparkSession, base_dir: str, rate_path: str | None = None) -> DataFrame:
+    """Trades with their signals' features; writes the match rate."""
+    res, rate = attach_signal_features(read_table(spark, base_dir, "trades"), _signals(spark, base_dir))
+    _report(spark, "signal-match-rate", rate, rate_path)
     return res
 
 

@@ -187,7 +187,7 @@ def universe_resolution_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 UNIVERSE_RESOLUTION_SQL = """
 WITH l AS (
-  SELECT upper(trim(regexp_replace(line, '#.*$', ''))) AS symbol, line_no FROM watchlist
+  SELECT upper(regexp_replace(regexp_replace(line, '#.*$', ''), '^\\s+|\\s+$', '', 'g')) AS symbol, line_no FROM watchlist
 ),
 s AS (SELECT symbol, min(line_no) AS first_line FROM l WHERE symbol <> '' GROUP BY symbol)
 SELECT s.symbol, s.first_line, c.symbol IS NOT NULL AS has_bars,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.functions.columns import strip
 from barwise.functions.timeparse import parse_open_time
 from barwise.sources.lake import BAR_COLUMNS, latest_copy
 
@@ -161,7 +162,7 @@ def payload_bar_assembly(pages: DataFrame) -> DataFrame:
 def universe_resolution(watchlist: DataFrame, candles: DataFrame, strict: bool = False) -> DataFrame:
     """Listed symbols (comments and blanks dropped, trimmed, upper-cased) and
     whether the lake holds bars for them; a semi join against distinct symbols."""
-    sym = F.upper(F.trim(F.regexp_replace(F.col("line"), "#.*$", "")))
+    sym = F.upper(strip(F.regexp_replace(F.col("line"), "#.*$", "")))
     listed = watchlist.select(sym.alias("symbol"), "line_no").where(F.col("symbol") != "").groupBy("symbol").agg(
         F.min("line_no").alias("first_line"))
     present = candles.select("symbol").distinct().withColumn("has_bars", F.lit(True))

@@ -8,10 +8,19 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 TABLES = ["candles", "csv_drops", "api_pages", "watchlist", "signals", "meta_scores", "trades"]
 
 
+def data_root() -> str:
+    """The folder that holds the sample tables; without it the test is skipped."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -119,3 +119,28 @@ def test_partial_then_final_target(spark):
     res = partial_trail_labels(signals, bars).collect()[0]
     assert res["exit_reason"] == "tp_final"
     assert res["pnl_R"] == pytest.approx(3.25)
+
+
+@pytest.mark.parametrize("later,want", [
+    # The data end: the rest is closed at the last close.
+    ([(10, 95.5, 94.5, 95.2), (15, 95.4, 94.4, 94.6)], ("end_of_data", 20, 0.5 * 2.5 + 0.5 * 2.7)),
+    # The trail starts from the best price of the first-target bar, 94.9.
+    ([(10, 96.0, 95.0, 95.5)], ("trail", 15, 0.5 * 2.5 + 0.5 * 2.05)),
+    # A gap hides the deadline: the next bar ends the trade.
+    ([(10, 95.5, 95.0, 95.2), (9000, 95.6, 95.0, 95.4)], ("time", 9005, 0.5 * 2.5 + 0.5 * 2.3)),
+])
+def test_second_half_after_the_first_target(spark, later, want):
+    from barwise.plans.jobs import partial_trail_labels
+    signals = spark.createDataFrame([("v", "S", at(5), "short", 100.0, 1.0)],
+                                    "variant_id string, symbol string, ts timestamp, side string, entry double, atr_1h double")
+    bars = spark.createDataFrame([("S", at(0), 100.5, 99.5, 100.0), ("S", at(5), 100.5, 94.9, 95.5), *[("S", at(m), h, lo, c) for m, h, lo, c in later]],
+                                 "symbol string, ts timestamp, high double, low double, close double")
+    res = partial_trail_labels(signals, bars).selectExpr("exit_reason", "(unix_timestamp(exit_ts) - unix_timestamp(ts)) / 60 + 5 m", "pnl_R").collect()
+    assert [tuple(r) for r in res] == [(want[0], want[1], pytest.approx(want[2]))]
+
+
+def test_symbols_lose_white_space_of_any_kind(spark):
+    from barwise.sources.landing import universe_resolution
+    lines = spark.createDataFrame([(1, "\t"), (2, " \tabc \r"), (3, "ABC # again"), (4, "\u00a0")], "line_no bigint, line string")
+    got = universe_resolution(lines, spark.createDataFrame([("ABC",)], "symbol string")).collect()
+    assert [tuple(r) for r in got] == [("ABC", 2, True, "keep")]

@@ -51,7 +51,7 @@ def test_decile_cutpoints_match_exact_quantiles(spark):
 
     import duckdb
 
-    from conftest import data_root
+    from oracle import data_root
 
     base = os.path.join(data_root(), "sf0.1")
     got = {r["feature"]: (r["n_values"], r["status"], r["cuts"]) for r in q.decile_cutpoints_query(spark, base).collect()}

@@ -83,3 +83,18 @@ def test_non_overlapping_matches_brute_force(spark, sf01):
 
 def test_excursions_match_sql(spark, sf01):
     assert_same(q.excursions_query(spark, sf01), duck(sf01), q.EXCURSIONS_SQL, None, rel=1e-9, abs_=1e-12)
+
+
+def test_summaries_are_written_beside_the_results(spark, sf001, tmp_path):
+    from barwise.plans import research_queries as rq
+    read = lambda name: spark.read.parquet(str(tmp_path / name)).collect()
+    gates = q.signal_gates_query(spark, sf001, str(tmp_path / "funnel"))
+    assert sum(r.n for r in read("funnel")) == gates.count()
+    coverage = q.score_coverage_query(spark, sf001, str(tmp_path / "rates"))
+    assert sum(r.n * r.scored_rate for r in read("rates")) == pytest.approx(coverage.where("status = 'SCORED'").count())
+    signals = spark.read.parquet(f"{sf001}/signals.parquet").count()
+    assert q.snap_to_bar_query(spark, sf001, str(tmp_path / "rejects")).count() + sum(r.n_rejected for r in read("rejects")) == signals
+    q.attach_signal_features_query(spark, sf001, str(tmp_path / "match"))
+    assert len(read("match")) == 1
+    targets = rq.trade_targets_query(spark, sf001, str(tmp_path / "labels"))
+    assert read("labels")[0].y_win_rate == pytest.approx(targets.agg({"y_win": "avg"}).head()[0])
