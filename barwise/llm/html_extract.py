@@ -45,6 +45,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 
 #: A subtree is a template from so many pages of a host on, if they are at least this share of its pages.
 PAGES, SHARE = 10, 0.2
+#: Keys over which the pages of one host are dealt when they meet its template.
+SPREAD = 64
 
 
 class _Node:
@@ -186,10 +188,13 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", html:
     """``keep`` columns of every page with ``text``, its main text; empty if the page is null or has none.
 
     Pages without a host have no template.  Templates are joined to the pages
-    by host; Spark broadcasts them if they are small and splits large hosts.
+    by host.  One host may hold a large part of all pages, so its pages are
+    dealt over ``SPREAD`` keys, and its template, a short list, goes to each.
     """
-    templates = site_templates(pages, url, html).toDF("__host", "__template")
-    joined = pages.withColumn("__host", host(F.col(f"`{url}`"))).join(templates, "__host", "left")
+    templates = site_templates(pages, url, html).toDF("__host", "__template").withColumn(
+        "__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = pages.withColumn("__host", host(F.col(f"`{url}`"))).withColumn(
+        "__part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SPREAD)).cast("int")).join(templates, ["__host", "__part"], "left")
 
     def make():
         return lambda texts, found: [[main_text(t, frozenset(f or ())) if t else "" for t, f in zip(texts, found)]]
