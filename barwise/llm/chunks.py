@@ -8,39 +8,51 @@ follows a visible character, and a chunk that was seen before needs no work.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 #: White space, then a space, then more white space: here a piece may span the space between.
 SPANNED = re.compile(r"\s (?:\s|\Z)")
 CUT = re.compile(r"(?<=\S)(?= )")
 
-#: Chunks kept by one task, about 200 bytes each.
-KEPT = 200_000
-
-
-class Known(dict):
-    """What ``make`` gave for each key, with ``lead`` put before it; starts anew once it is full."""
-
-    def __init__(self, make: Callable[[str], bytes], lead: str = ""):
-        self.make, self.lead = make, lead
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= KEPT:
-            self.clear()
-        ids = self[chunk] = self.make(self.lead + chunk)
-        return ids
+#: Chunks kept by one task, about 200 bytes each, and characters of text that are cut at a time.
+KEPT = 100_000
+BATCH = 1 << 20
 
 
 class ChunkEncoder:
-    """Encodes texts with ``make``, which turns a chunk into its ids as little-endian unsigned 32-bit numbers."""
-
-    def __init__(self, make: Callable[[str], bytes]):
-        self.plain, self.spaced = Known(make, ""), Known(make, " ")
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if SPANNED.search(text):
-            return b"".join(map(self.plain.__getitem__, CUT.split(text)))
-        first, *rest = text.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
+    """Encodes texts with ``make``, which turns chunks into their ids as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]]):
+        self.make = make
+        self.plain: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}  # chunks without the space that leads them
+
+    def _learn(self, known: dict[str, bytes], chunks: set[str], lead: str) -> None:
+        if len(known) > KEPT:
+            known.clear()
+        new = [c for c in chunks if c not in known]
+        known.update(zip(new, self.make([lead + c for c in new]), strict=True))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text in turn; null counts as empty."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text or "")
+            size += len(part[-1])
+            if size >= BATCH:
+                yield from self._encode(part)
+                part, size = [], 0
+        yield from self._encode(part)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        cut = []
+        for text in texts:
+            if SPANNED.search(text):
+                cut.append((CUT.split(text), []))
+            else:
+                first, *rest = text.split(" ")
+                cut.append(([first], rest))
+        self._learn(self.plain, {c for first, _ in cut for c in first}, "")
+        self._learn(self.spaced, {c for _, rest in cut for c in rest}, " ")
+        for first, rest in cut:
+            yield b"".join([*map(self.plain.__getitem__, first), *map(self.spaced.__getitem__, rest)])

@@ -26,6 +26,8 @@ from barwise.llm.chunks import ChunkEncoder
 
 #: Tokens of a group of documents that is packed together.
 GROUP = 1 << 21
+#: Chunks that the tokenizer gets in one call.
+CALL = 2000
 
 
 class RoomTree:
@@ -148,7 +150,9 @@ def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text:
         import pyarrow as pa
 
         tokenizer = load_tokenizer(model.value)
-        chunks = ChunkEncoder(lambda c: np.array(tokenizer.encode(c, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        chunks = ChunkEncoder(lambda new: (np.array(e.ids, dtype="<u4").tobytes()
+                                           for k in range(0, len(new), CALL)
+                                           for e in tokenizer.encode_batch_fast(new[k:k + CALL], add_special_tokens=False)))
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
 
@@ -169,8 +173,8 @@ def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text:
         group, parts, size = [], [], 0
         for batch in batches:
             first = 0
-            for i, t in enumerate(batch.column(len(keep)).to_pylist()):
-                group.append(chunks.encode(t or "") + end)
+            for i, ids in enumerate(chunks.encode(t.as_py() for t in batch.column(len(keep)))):
+                group.append(ids + end)
                 size += len(group[-1]) // 4
                 if size >= GROUP:
                     parts.append(batch.select(range(len(keep))).slice(first, i + 1 - first))
