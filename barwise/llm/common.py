@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.session import checkpoint_root
+from barwise.session import checkpoint_root, scratch_path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -17,6 +17,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered(df: DataFrame, row: str) -> DataFrame:
+    """``df`` as a table in the shared folder, with the number of each row in stored order.
+
+    The numbers are written down because they follow from how Spark splits its
+    input, which may change from one scan to the next.
+    """
+    path = scratch_path(df.sparkSession, "numbered")
+    df.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ascii_lower(text):
     """Column: ``text`` with A-Z in lower case and every other character as it is; null counts as empty.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ascii_lower, saved
+from barwise.llm.common import ascii_lower, numbered, saved
 
 BLOCK = 8192
 
@@ -43,15 +43,18 @@ def _named(things: DataFrame, columns: list[str]) -> DataFrame:
     return things.distinct().sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id())
 
 
-def block_identities(docs: DataFrame, text: Column, columns: list[Column], size: int = BLOCK) -> DataFrame:
-    """``columns`` of every row with its ``row`` number, ``n_bytes`` and ``identity``: equal in both if and only if the texts are equal."""
+def block_identities(docs: DataFrame, text: Column, columns: list[Column], size: int = BLOCK, row: Column | None = None) -> DataFrame:
+    """``columns`` of every row with its ``row`` number, ``n_bytes`` and ``identity``: equal in both if and only if the texts are equal.
+
+    Rows are numbered here unless ``row`` has their numbers.
+    """
     for salt in range(1 << 16):
         short = _key(salt)
         blocks = docs.select(F.explode(_blocks(text, size, lambda b: b)).alias("block"))
         names = saved(_named(blocks, ["block"]).select(short(F.col("block")).alias("key"), "name"))
         if not names.groupBy("key").count().where("count > 1").head(1):
             break
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.octet_length(text).alias("n_bytes"),
+    rows = saved(docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"), F.octet_length(text).alias("n_bytes"),
                              _blocks(text, size, short).alias("keys"), *columns))
     cells = rows.select("row", F.posexplode("keys").alias("at", "key")).join(names, "key").select("row", "at", "name")
     longest = rows.agg(F.max(F.size("keys"))).head()[0] or 1
@@ -75,16 +78,17 @@ def block_identities(docs: DataFrame, text: Column, columns: list[Column], size:
     return rows.drop("keys").join(done.withColumnRenamed("name", "identity"), "row")
 
 
-def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = BLOCK) -> DataFrame:
+def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = BLOCK, row: Column | None = None) -> DataFrame:
     """One row per document with the row that stays of those with equal texts.
 
     Texts are equal if they are the same after A-Z became lower case; null
     counts as empty.  The row with the largest id stays; of rows that share
     id and text, the first as stored.  Rows with a null id stay only if no
-    other copy has one.  Other columns of ``docs`` are not read.
+    other copy has one.  Other columns of ``docs`` are not read, but for the
+    row numbers if ``row`` has them.
     """
     normal = ascii_lower(F.col(f"`{text}`"))
-    rows = block_identities(docs, normal, [F.col(f"`{doc_id}`").alias("doc_id"), F.sha2(normal, 256).alias("text_sha256")], size)
+    rows = block_identities(docs, normal, [F.col(f"`{doc_id}`").alias("doc_id"), F.sha2(normal, 256).alias("text_sha256")], size, row)
     # Document lengths of one level could meet in one name, so the length belongs to the key.
     rows = saved(rows)
     best = rows.groupBy("n_bytes", "identity").agg(
@@ -96,9 +100,8 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts.
 
-    The rows to drop are looked up by id and digest, and repeated rows by their
-    number in the stored order.
+    The rows are stored with their numbers, by which the search names those to drop.
     """
-    docs = docs.withColumn("__row", F.monotonically_increasing_id())
-    gone = find_copies(docs, doc_id, text).where("not kept").select(F.col("row").alias("__row"))
+    docs = numbered(docs, "__row")
+    gone = find_copies(docs, doc_id, text, row=F.col("__row")).where("not kept").select(F.col("row").alias("__row"))
     return docs.join(gone, "__row", "left_anti").drop("__row")

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.common import map_texts, saved
+from barwise.llm.common import map_texts, numbered, saved
 
 #: Fingerprints of a part of a shard tree, and those that one task takes on average.
 TREE, TASK = 8192, 40_000
@@ -199,9 +199,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one row of each component: that of the smallest id, the first as stored if several rows share it.
 
-    ``docs`` is read more than once, so it should be a stored table.
+    The rows are stored with their numbers, by which the search names those to drop.
     """
-    docs = docs.withColumn("__row", F.monotonically_increasing_id())
+    docs = numbered(docs, "__row")
     found = near_duplicate_components(docs, ["__row"], doc_id, text, words, radius)
     order = F.struct(F.col(f"`{doc_id}`").isNull().alias("no_id"), F.col(f"`{doc_id}`").alias("id"), F.col("__row").alias("row"))
     stays = saved(found.groupBy("root").agg(F.min(order)["row"].alias("stays")))

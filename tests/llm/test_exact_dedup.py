@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from text_rows import documents
 
 from barwise.llm.exact_dedup import drop_copies, find_copies
+from barwise.llm.simhash_dedup import drop_near_duplicates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -39,6 +40,21 @@ def test_drop_keeps_columns_and_one_row_of_each_text(spark):
     assert len(normal) == len(set(normal)) == len({(t or "").translate(LOWER) for t, in docs.select("text").collect()})
 
 
+@pytest.mark.parametrize("drop", [drop_copies, drop_near_duplicates])
+def test_rows_stay_the_same_if_the_input_is_split_anew(spark, tmp_path, drop):
+    texts = [" ".join(f"w{k}x{j}" for j in range(50)) for k in range(40)]
+    path = str(tmp_path / "docs")
+    documents(spark, list(enumerate(texts + texts[:20]))).repartition(20, "doc_id").write.parquet(path)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "20")
+        left = drop(spark.read.parquet(path))
+        spark.conf.set(setting, "1")
+        assert sorted(r.text for r in left.collect()) == sorted(texts)
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_empty_table(spark):
     docs = documents(spark).where(F.lit(False))
     assert find_copies(docs).count() == drop_copies(docs).count() == 0
