@@ -20,9 +20,13 @@ from barwise.session import read_table, scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language and set ``lang`` to the one found."""
-    found = identify_languages(docs, docs, docs.columns).where("lang_pred != 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop texts that are null or have no letter, and set ``lang`` to the language found.
+
+    Where no row has both a text and a language there is nothing to learn one
+    from; ``lang`` then stays as it is.
+    """
+    found = identify_languages(docs, docs, docs.columns).where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.expr("if(lang_pred != 'und', lang_pred, lang)")).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def test_stages_take_effect_in_turn(spark):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, root).agg({"length": "sum"}).head()[0] > 0
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    texts = ["the first text", "日本語", "É", "123 456", "", None]
+    docs = spark.createDataFrame([(k, t, None, "s", 0) for k, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = corpus_pipeline.known_language(spark, docs, "").orderBy("doc_id").collect()
+    assert left == docs.where("doc_id < 3").orderBy("doc_id").collect()
+
+
 def test_empty_documents(spark):
     docs = documents(spark).where("false").selectExpr("doc_id", "text", "name lang", "name source", "bigint(row) n_chars")
     for _, stage in corpus_pipeline.STAGES:
