@@ -2,8 +2,8 @@
 
 Element subtrees that many pages of a host share are its template: menus,
 footers, banners, share boxes.  One pass over the pages hashes the subtrees of
-box elements, Spark counts on how many pages of the host each occurs, and a
-second pass drops those that recur, together with what its tag, role or class
+box elements, Spark counts with how many different texts of the host each
+occurs, so that copies of a page count once, and a second pass drops those that recur, together with what its tag, role or class
 declares as no part of the text.
 
 If a page marks its article, the text is taken from there and headings and
@@ -43,7 +43,7 @@ DECLARED = frozenset("""ad ads advert advertisement advertising advertorial bann
 #: An open paragraph or item ends where one of these begins.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
-#: A subtree is a template from so many pages of a host on, if they are at least this share of its pages.
+#: A subtree is a template from so many different texts of a host on, if they are at least this share of its texts.
 PAGES, SHARE = 10, 0.2
 #: Keys over which the pages of one host are dealt when they meet its template.
 SPREAD = 64
@@ -125,30 +125,32 @@ def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
     return nodes, texts
 
 
-def box_hashes(html: str) -> list[int]:
-    """A hash of each different box subtree of a page that may belong to a template."""
+def _hash(text: str) -> int:
     import xxhash
 
-    return list({_signed(xxhash.xxh64_intdigest(html[n.start:n.end].encode("utf-8", "surrogatepass")))
-                 for n in parse(html)[0] if n.tag in BOX and not n.holds_article and not n.declared})
+    x = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
+    return x - (1 << 64) if x >> 63 else x
 
 
-def _signed(x: int) -> int:
-    return x - (1 << 64) if x >> 63 else x
+def box_hashes(html: str) -> tuple[int, list[int]]:
+    """A hash of a page's text, and one of each different box subtree that may belong to a template."""
+    nodes, texts = parse(html)
+    return _hash(_join_text(html, nodes, texts)), list({_hash(html[n.start:n.end]) for n in nodes if n.tag in BOX and not n.holds_article and not n.declared})
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of main text in page order, each on its line; ``template`` has hashes of subtrees to drop."""
-    import xxhash
+    return _join_text(html, *parse(html), template)
 
-    nodes, texts = parse(html)
+
+def _join_text(html: str, nodes: list[_Node], texts: list[tuple[_Node, str | None]], template: frozenset[int] = frozenset()) -> str:
     has_article = any(n.holds_article for n in nodes)
     dropped = {}
     for n in nodes:
         up = n.parent
         dropped[id(n)] = dropped.get(id(up), False) or n.declared and not n.holds_article or (
             bool(template) and n.tag in BOX and not n.holds_article
-            and _signed(xxhash.xxh64_intdigest(html[n.start:n.end].encode("utf-8", "surrogatepass"))) in template)
+            and _hash(html[n.start:n.end]) in template)
     lines, line = [], []
     for node, text in [*texts, (None, None)]:
         if text is None:
@@ -167,17 +169,17 @@ def host(url):
 
 
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, template): hashes of the subtrees that recur on many pages of each host.
+    """(host, template): hashes of the subtrees that recur with many different texts of each host.
 
     A host has at most 1 / ``SHARE`` times as many of them as a page has boxes.
     """
     def make():
-        return lambda texts: [[box_hashes(t) if t else [] for t in texts]]
+        return lambda texts: list(zip(*(box_hashes(t or "") for t in texts))) or [[], []]
 
     boxes = map_texts(pages.select(host(F.col(f"`{url}`")).alias("host"), F.col(f"`{html}`").alias("html")).where("host is not null"),
-                      "html", ["host"], "boxes array<bigint>", make)
-    # Each page also counts as a box of its own, so one aggregate gives the number of pages as well.
-    counts = boxes.select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "boxes")).alias("box")).groupBy("host", "box").count()
+                      "html", ["host"], "content bigint, boxes array<bigint>", make)
+    # Each text also counts as a box of its own, so one aggregate gives the number of texts as well.
+    counts = boxes.select("host", "content", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "boxes")).alias("box")).distinct().groupBy("host", "box").count()
     return counts.groupBy("host").agg(
         F.max(F.when(F.col("box").isNull(), F.col("count"))).alias("pages"),
         F.collect_list(F.when(F.col("box").isNotNull() & (F.col("count") >= PAGES), F.struct("box", "count"))).alias("found")).select(

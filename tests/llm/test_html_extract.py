@@ -20,6 +20,14 @@ def test_templates_of_a_host_go(spark):
     assert extract_main_text(pages.where("false"), ["page_id"]).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    bare = f"<body>{MENU}<div><p>The only story.</p><table><tr><td>1</table></div></body>"
+    marked = "<body><article><p>Another story.</p><ul><li>x</ul></article></body>"
+    rows = [(k, f"http://{h}.example/{k}", page) for h, page in (("bare", bare), ("marked", marked)) for k in range(30)]
+    got = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {(r.url[7:11], r.text) for r in got} == {("bare", "Home\nAbout\nThe only story.\n1"), ("mark", "Another story.\nx")}
+
+
 def test_marked_articles():
     html = """<!doctype html><title>no</title><header>Logo</header><nav>Menu</nav><main><article class=post><header><h1>A  title</h1></header>
       <p>One &amp; two&nbsp;<b>bo</b>ld<br>next<p>Three<script>x("</p>")</script> &lt;b&gt;<!-- no --><aside>See also</aside><form>Mail <input></form>
