@@ -3,12 +3,13 @@
 Element subtrees that many pages of a host share are its template: menus,
 footers, banners, share boxes.  One pass over the pages hashes the subtrees of
 box elements, Spark counts with how many different texts of the host each
-occurs, so that copies of a page count once, and a second pass drops those that recur, together with what its tag, role or class
+occurs, so that copies of a page count once, and a second pass drops those that recur, together with what its tag or role
 declares as no part of the text.
 
 If a page marks its article, the text is taken from there and headings and
 paragraphs in it always stay, however often they recur.  What holds an article
-is never a template.
+is never a template.  Class names drop nothing but comments beside an article,
+for sites use the same words around their text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ TOKEN = re.compile(
     r"|<(script|style|textarea|title|noscript|iframe|template)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>"""
     r"|<[!?][^<>]*>", re.S | re.I)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?\s*([a-z]+)""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end a line of text.
@@ -36,10 +38,10 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 BOX = frozenset("aside details dialog div dl fieldset figure footer form header menu nav ol search section table ul".split())
 #: Elements that never hold main text.
 DROPPED = frozenset("aside button dialog fieldset footer form head menu nav object search select svg".split())
-#: Words in a class, id or role that say the same.
-DECLARED = frozenset("""ad ads advert advertisement advertising advertorial banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related
-    replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Roles that say the same.
+ROLES = frozenset("alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+#: Words in the class or id of a box of comments.
+COMMENTS = frozenset("comment comments disqus replies".split())
 #: An open paragraph or item ends where one of these begins.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -50,14 +52,14 @@ SPREAD = 64
 
 
 class _Node:
-    __slots__ = ("tag", "start", "end", "parent", "first", "last", "holds_article", "declared", "hidden", "in_article")
+    __slots__ = ("tag", "start", "end", "parent", "first", "last", "holds_article", "declared", "hidden", "in_article", "comments", "size")
 
 
 def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
     """Elements in page order, and the text: (innermost element, text), None for the end of a line."""
     root = _Node()
     root.tag, root.start, root.end, root.parent = "", 0, len(html), None
-    root.holds_article = root.declared = root.hidden = root.in_article = False
+    root.holds_article = root.declared = root.hidden = root.in_article = root.comments = False
     nodes, texts, open_, done = [], [], root, 0
 
     def close(node, at):
@@ -104,13 +106,17 @@ def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
         node = _Node()
         node.tag, node.start, node.end, node.parent, node.holds_article = tag, m.start(), len(html), open_, False
         node.in_article = open_.in_article or tag in ("article", "main")
-        node.declared = tag in DROPPED or tag == "header" and not open_.in_article or bool(m[4]) and tag not in ("html", "body", "main") and any(
-            not DECLARED.isdisjoint(re.split(r"[^a-z0-9]+", "".join(filter(None, x)).lower())) for x in MARKS.findall(m[4]))
+        node.declared = tag in DROPPED or tag == "header" and not open_.in_article or bool(m[4]) and tag not in (
+            "html", "body", "main", "article") and (role := ROLE.search(m[4])) is not None and role[1].lower() in ROLES
+        node.comments = bool(m[4]) and tag in BOX and any(
+            not COMMENTS.isdisjoint(re.split(r"[^a-z0-9]+", "".join(x).lower())) for x in MARKS.findall(m[4]))
         node.hidden = open_.hidden or node.declared
         nodes.append(node)
         open_ = node
     if done < len(html):
         texts.append((open_, html[done:]))
+    if any(n.comments for n in nodes):
+        _declare_comments(root, nodes, texts)
     # Comments may be articles as well; one in a declared box only counts if there is none elsewhere.
     articles = [n for n in nodes if n.tag in ("article", "main") and not n.declared]
     articles = [n for n in articles if not n.hidden] or [n for n in articles if not n.parent.in_article]
@@ -125,6 +131,27 @@ def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
     return nodes, texts
 
 
+def _declare_comments(root: _Node, nodes: list[_Node], texts: list[tuple[_Node, str | None]]) -> None:
+    """Declare boxes named as comments, if there is an article outside them; never one that holds most of the page's text."""
+    root.size = 0
+    for node in nodes:
+        node.size = 0
+    for node, text in texts:
+        if text and not node.hidden:
+            node.size += len(text.strip())
+    for node in reversed(nodes):
+        node.parent.size += node.size
+    boxes = [n for n in nodes if n.comments and 2 * n.size <= root.size]
+    found = {id(n) for n in boxes}
+    for node in nodes:
+        node.comments = node.parent.comments or id(node) in found
+    if any(n.tag in ("article", "main") and not n.comments and not n.hidden for n in nodes):
+        for node in boxes:
+            node.declared = True
+        for node in nodes:
+            node.hidden = node.hidden or node.comments
+
+
 def _hash(text: str) -> int:
     import xxhash
 

@@ -35,6 +35,14 @@ def test_marked_articles():
     assert main_text(html) == "A title\nOne & two bold next\nThree <b>\nx\ny"
 
 
+def test_class_names_drop_no_text():
+    for name in ("post comments-open", "hentry category-social"):
+        assert main_text(f"<article class='{name}'><p>Text</p><div class=notice>Mind this</div></article>") == "Text\nMind this"
+    assert main_text("<div class='layout has-sidebar'><p>All of the text</p></div><p>End</p>") == "All of the text\nEnd"
+    assert main_text("<div class='site comments-open'><article>All of the text</article></div><article>More</article>") == "All of the text\nMore"
+    assert main_text("<main><p>A longer text</p><div id=comments><p>First!</p></div></main><div role=navigation>Menu</div>") == "A longer text"
+
+
 def test_broken_and_odd_markup():
     assert main_text("") == main_text("<") .strip("<") == main_text("<!-- open") == main_text("<script>var x = 1") == ""
     assert main_text("plain text\n with   space") == "plain text with space"
