@@ -17,10 +17,10 @@ from __future__ import annotations
 import re
 from html import unescape
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.common import map_texts
+from barwise.llm.common import map_texts, saved
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,10 +45,8 @@ COMMENTS = frozenset("comment comments disqus replies".split())
 #: An open paragraph or item ends where one of these begins.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
-#: A subtree is a template from so many different texts of a host on, if they are at least this share of its texts.
-PAGES, SHARE = 10, 0.2
-#: Keys over which the pages of one host are dealt when they meet its template.
-SPREAD = 64
+#: A subtree is a template from so many different texts of a host on, however many pages the host has.
+PAGES = 10
 
 
 class _Node:
@@ -195,35 +193,33 @@ def host(url):
     return F.when(found != "", found)
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, template): hashes of the subtrees that recur with many different texts of each host.
+def _page_key(url: str, html: str) -> list[Column]:
+    """Host and 128 bits of a page's source, by which its template is looked up."""
+    source = F.col(f"`{html}`").cast("string")
+    return [host(F.col(f"`{url}`")).alias("__host"), F.xxhash64(source).alias("__a"), F.xxhash64(F.lit(1), source, F.lit(1)).alias("__b")]
 
-    A host has at most 1 / ``SHARE`` times as many of them as a page has boxes.
-    """
+
+def page_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """(__host, __a, __b, __template): hashes of the subtrees of each different page that recur with many different texts of its host."""
     def make():
-        return lambda texts: list(zip(*(box_hashes(t or "") for t in texts))) or [[], []]
+        return lambda texts: list(zip(*(box_hashes(t) for t in texts))) or [[], []]
 
-    boxes = map_texts(pages.select(host(F.col(f"`{url}`")).alias("host"), F.col(f"`{html}`").alias("html")).where("host is not null"),
-                      "html", ["host"], "content bigint, boxes array<bigint>", make)
-    # Each text also counts as a box of its own, so one aggregate gives the number of texts as well.
-    counts = boxes.select("host", "content", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "boxes")).alias("box")).distinct().groupBy("host", "box").count()
-    return counts.groupBy("host").agg(
-        F.max(F.when(F.col("box").isNull(), F.col("count"))).alias("pages"),
-        F.collect_list(F.when(F.col("box").isNotNull() & (F.col("count") >= PAGES), F.struct("box", "count"))).alias("found")).select(
-        "host", F.transform(F.filter("found", lambda b: b["count"] >= F.col("pages") * SHARE), lambda b: b["box"]).alias("template")).where(F.size("template") > 0)
+    key = ["__host", "__a", "__b"]
+    sources = pages.where(F.col(f"`{html}`").isNotNull()).select(*_page_key(url, html), F.col(f"`{html}`").alias("html")).where("__host is not null")
+    boxes = saved(map_texts(sources, "html", key, "content bigint, boxes array<bigint>", make)).select(*key, "content", F.explode("boxes").alias("box"))
+    counts = boxes.select("__host", "box", "content").distinct().groupBy("__host", "box").count()
+    # Stored, so that Spark can split the pages of a large host in the joins.
+    common = saved(counts.where(F.col("count") >= PAGES).select("__host", "box"))
+    return saved(boxes.join(common, ["__host", "box"]).groupBy(*key).agg(F.collect_set("box").alias("__template")))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:
     """``keep`` columns of every page with ``text``, its main text; empty if the page is null or has none.
 
-    Pages without a host have no template.  Templates are joined to the pages
-    by host.  One host may hold a large part of all pages, so its pages are
-    dealt over ``SPREAD`` keys, and its template, a short list, goes to each.
+    Pages without a host have no template.
     """
-    templates = site_templates(pages, url, html).toDF("__host", "__template").withColumn(
-        "__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    joined = pages.withColumn("__host", host(F.col(f"`{url}`"))).withColumn(
-        "__part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SPREAD)).cast("int")).join(templates, ["__host", "__part"], "left")
+    templates = page_templates(pages, url, html)
+    joined = pages.select("*", *_page_key(url, html)).join(templates, ["__host", "__a", "__b"], "left")
 
     def make():
         return lambda texts, found: [[main_text(t, frozenset(f or ())) if t else "" for t, f in zip(texts, found)]]

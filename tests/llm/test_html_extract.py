@@ -28,6 +28,12 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {(r.url[7:11], r.text) for r in got} == {("bare", "Home\nAbout\nThe only story.\n1"), ("mark", "Another story.\nx")}
 
 
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    rows = [(k, f"http://big.example/{k}", f"<body>{MENU if k < 12 else ''}<p>Story {k}.</p></body>") for k in range(200)]
+    got = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Story {k}." for k in range(200)}
+
+
 def test_marked_articles():
     html = """<!doctype html><title>no</title><header>Logo</header><nav>Menu</nav><main><article class=post><header><h1>A  title</h1></header>
       <p>One &amp; two&nbsp;<b>bo</b>ld<br>next<p>Three<script>x("</p>")</script> &lt;b&gt;<!-- no --><aside>See also</aside><form>Mail <input></form>
