@@ -1,7 +1,8 @@
 """Find secrets in texts: known forms, and strings that only a random generator makes.
 
 Besides passwords set in plain sight, access keys and long hex numbers, every
-long run of key characters is put to a battery of randomness tests.  Its
+run of key characters, and every part of it between '/', '-' and '_', is put to
+a battery of randomness tests.  Its
 encoding is inferred as the smallest usual alphabet that holds it.  If it is
 random there, its symbols are uniform (chi-squared), do not cluster above or
 below the middle of the alphabet (runs) and tell nothing about the next one
@@ -10,15 +11,20 @@ below the middle of the alphabet (runs) and tell nothing about the next one
 Short words pass such tests as well, for they are too short to fail.  So each
 run also gets a p-value under the hypothesis that it is ordinary writing: by
 Markov's inequality, the likelihood ratio of writing against random symbols.
-It can only be small if the run is long enough.  Of all runs of a text those
-are kept that the Benjamini-Hochberg rule takes as discoveries.
+Writing has unusual words and short codes as well, so it can only be small if
+the run is long enough.  Of all runs of a text those
+are kept that the Benjamini-Hochberg rule takes as discoveries; of a run and its
+parts, the one least like writing.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +34,8 @@ from barwise.llm.common import map_texts
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+RUN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+PART = re.compile(r"[A-Za-z0-9+]+={0,2}")
 
 #: Alphabets of usual encodings, smallest first.
 ENCODINGS = {
@@ -44,6 +51,7 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+ALPHABETS = {name: frozenset(alphabet) for name, alphabet in ENCODINGS.items()}
 
 #: Share of the letters a to z in English writing, in percent.
 LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
@@ -52,6 +60,15 @@ LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
 #: How often writing goes from lower case, upper case, digits or signs to another of these, the level of
 #: a test of randomness, and the share of false discoveries allowed.
 SWITCH, LEVEL, FALSE_SHARE = 0.1, 0.001, 0.001
+#: How much rarer unusual words (of any letters) and codes (of any characters) get in writing with each further character.
+WORDS, CODES = 0.5, 0.25
+#: Runs from the length on at which a code is rare enough to be a discovery at all.
+LONG = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % math.ceil(math.log(FALSE_SHARE, CODES)))
+
+STAY, CHANGE = math.log(1 - SWITCH), math.log(SWITCH / 3)
+#: Kind of each symbol, and the logs of its share of that kind in usual and in unusual words.
+SYMBOLS = {c: ("a" if c.islower() else "A", math.log(LETTERS[c.lower()] / 100), math.log(1 / 26)) for c in ENCODINGS["lower"] + ENCODINGS["upper"]} | {
+    c: ("0", math.log(0.1), math.log(0.1)) for c in ENCODINGS["decimal"]} | {c: ("-", math.log(0.25), math.log(0.25)) for c in "+/-_"}
 
 
 def _tail(z: float) -> float:
@@ -60,7 +77,7 @@ def _tail(z: float) -> float:
 
 def infer_encoding(run: str) -> str | None:
     symbols = set(run)
-    return next((name for name, alphabet in ENCODINGS.items() if symbols <= set(alphabet)), None)
+    return next((name for name, alphabet in ALPHABETS.items() if symbols <= alphabet), None)
 
 
 def looks_random(run: str, alphabet: str) -> bool:
@@ -85,15 +102,27 @@ def looks_random(run: str, alphabet: str) -> bool:
     return 2 * _tail(abs(serial + 1 / n) * math.sqrt(n)) >= LEVEL / 3
 
 
-def writing_p(run: str, alphabet: str) -> float:
-    """P-value of ``run`` if it is ordinary writing: words, names, paths, numbers."""
-    log, before = 0.0, None
+def writing_p(run: str, alphabet: str) -> tuple[float, float]:
+    """P-value of ``run`` if it is ordinary writing: words, names, paths, numbers, codes; and the log likelihood ratio for usual words alone."""
+    usual = unusual = math.log(0.25) + len(run) * math.log(len(alphabet))
+    unusual += len(run) * math.log(WORDS)
+    before = None
     for c in run:
-        kind = "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-"
-        own = LETTERS[c.lower()] / 100 if kind in "aA" else 0.1 if kind == "0" else 0.25
-        log += math.log(own * (0.25 if before is None else 1 - SWITCH if kind == before else SWITCH / 3)) + math.log(len(alphabet))
+        kind, own, any_letter = SYMBOLS[c]
+        step = 0.0 if before is None else STAY if kind == before else CHANGE
+        usual += own + step
+        unusual += any_letter + step
         before = kind
-    return math.exp(min(0.0, log))
+    return math.exp(min(0.0, max(usual, unusual, len(run) * math.log(CODES)))), usual
+
+
+@lru_cache(1 << 16)
+def key_p(run: str) -> tuple[float, float]:
+    """``writing_p`` of a run that looks random in its encoding; 1 for others and where no number of discoveries could make it one."""
+    if (name := infer_encoding(run)) is None:
+        return 1.0, 0.0
+    p = writing_p(run, ENCODINGS[name])
+    return p if p[0] <= FALSE_SHARE and looks_random(run, ENCODINGS[name]) else (1.0, 0.0)
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -106,17 +135,33 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 def random_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, 3, end) of strings that pass for random keys and lie outside the known ones."""
-    p = []
-    for m in RUN.finditer(text):
-        if any(s < m.end() and m.start() < e for s, _, e in known):
-            continue
-        run = m[0].rstrip("=")
-        name = infer_encoding(run)
-        random = name is not None and looks_random(run, ENCODINGS[name])
-        p.append((writing_p(run, ENCODINGS[name]) if random else 1.0, m.start(), m.end()))
+    starts, ends = [s for s, _, _ in known], list(accumulate((e for _, _, e in known), max))
+    n, p = len(RUN.findall(text)), []
+    for m in LONG.finditer(text):
+        run = m[0]
+        spans = [(run, m.start())]
+        if not run.isalnum():
+            parts = [(part[0], part.start()) for part in PART.finditer(text, *m.span()) if part[0] != run]
+            n += len(parts)
+            spans += parts
+        for run, s in spans:
+            value, usual = key_p(run.rstrip("="))
+            e = s + len(run)
+            if value <= FALSE_SHARE and not (known and (k := bisect_left(starts, e)) and ends[k - 1] > s):
+                p.append((value, usual, s, e))
     p.sort()
-    last = max((k for k, x in enumerate(p, 1) if x[0] <= FALSE_SHARE * k / len(p)), default=0)
-    return [(s, 3, e) for _, s, e in p[:last]]
+    last = max((k for k, x in enumerate(p, 1) if x[0] <= FALSE_SHARE * k / n), default=0)
+    # Only a run and its parts overlap; by start they lie side by side.
+    found, groups = [], []
+    for _, usual, s, e in sorted(p[:last], key=lambda x: (x[2], -x[3])):
+        if groups and s < groups[-1][0]:
+            groups[-1][1].append((usual, s, e))
+        else:
+            groups.append((e, [(usual, s, e)]))
+    for _, group in groups:
+        whole, parts = group[0], group[1:]
+        found += [whole] if not parts or whole[0] <= min(parts)[0] else parts
+    return [(s, 3, e) for _, s, e in found]
 
 
 KINDS = ("assign", "access", "hex", "random")
