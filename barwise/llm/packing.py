@@ -14,20 +14,15 @@ sequence needs no padding.  So no padding is left at all.
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.chunks import ChunkEncoder
+from barwise.llm.byte_tokens import text_encoder
 
 #: Tokens of a group of documents that is packed together.
 GROUP = 1 << 21
-#: Chunks that the tokenizer gets in one call.
-CALL = 2000
 
 
 class RoomTree:
@@ -116,17 +111,6 @@ def _powers(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int
     return out
 
 
-@lru_cache(maxsize=1)
-def load_tokenizer(model: str):
-    """The tokenizer of a Python worker, which later tasks use again: a new one each time takes memory that does not come back."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text: str = "text", length: int = 2048,
                    end_id: int = 1) -> DataFrame:
     """One row per piece of a document, with the ``keep`` columns of its row.
@@ -149,10 +133,7 @@ def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text:
     def run(batches):
         import pyarrow as pa
 
-        tokenizer = load_tokenizer(model.value)
-        chunks = ChunkEncoder(lambda new: (np.array(e.ids, dtype="<u4").tobytes()
-                                           for k in range(0, len(new), CALL)
-                                           for e in tokenizer.encode_batch_fast(new[k:k + CALL], add_special_tokens=False)))
+        encode = text_encoder(model.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
 
@@ -173,8 +154,8 @@ def pack_documents(docs: DataFrame, keep: list[str], tokenizer_file: str, text:
         group, parts, size = [], [], 0
         for batch in batches:
             first = 0
-            for i, ids in enumerate(chunks.encode(t.as_py() for t in batch.column(len(keep)))):
-                group.append(ids + end)
+            for i, text in enumerate(batch.column(len(keep))):
+                group.append(encode(text.as_py() or "").tobytes() + end)
                 size += len(group[-1]) // 4
                 if size >= GROUP:
                     parts.append(batch.select(range(len(keep))).slice(first, i + 1 - first))

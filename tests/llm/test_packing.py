@@ -5,6 +5,7 @@ import numpy as np
 from text_rows import documents
 from tokenizers import Tokenizer
 
+from barwise.llm.byte_tokens import text_encoder
 from barwise.llm.packing import RoomTree, pack_documents, pack_group
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -24,6 +25,14 @@ def test_every_id_lies_in_one_piece_without_padding(spark):
     check_sequences([(p.sequence_id, p.offset, p.length) for p in pieces], 2048)
 
 
+def test_long_white_space_gives_the_same_ids():
+    with open(FILE) as f:
+        encode = text_encoder(f.read())
+    tokenizer = Tokenizer.from_file(FILE)
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 400_000, "x" * 300_000, "\u6f22" * 50_000):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def check_sequences(pieces, length):
     """Offsets without gaps, and every sequence full or as long as a power of two."""
     ends = {}
