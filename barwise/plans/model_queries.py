@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import columns as col
-from barwise.operators import ml
+from barwise.operators import fold_models, ml
 from barwise.operators import research as rs
 from barwise.operators import validation as val
 from barwise.session import read_table, scratch_path
@@ -18,8 +18,8 @@ from barwise.session import read_table, scratch_path
 def model_frame(trades: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     """Trades with the label ``y`` (good trade, R >= 0.5), numeric features as
     doubles and categorical ones as text, per the roles step."""
-    numeric = rs.numeric_features(trades)
-    categorical = rs.categorical_features(trades)
+    roles = rs.feature_roles(trades).select("column_name", "role").collect()
+    numeric, categorical = (sorted(r[0] for r in roles if r[1] == role) for role in ("numeric", "categorical"))
     tg = rs.trade_targets(trades).select("trade_id", F.col("y_good_05").cast("double").alias(ml.LABEL))
     t = trades.join(tg, "trade_id").where(F.col(ml.LABEL).isNotNull() & F.col("entry_ts").isNotNull())
     t = t.select("trade_id", "entry_ts", "regime_up", "pnl_R", ml.LABEL,
@@ -28,36 +28,26 @@ def model_frame(trades: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     return t, numeric, categorical
 
 
-def oof_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """OOF scores written keyed by trade id, both models refit on all rows and
-    saved, and every eligible trade checked to have a score."""
-    trades = read_table(spark, base_dir, "trades")
+def train_models(trades: DataFrame, root: str) -> tuple[DataFrame, fold_models.WinModels]:
+    """Out-of-fold scores written to ``root/oof`` and both models refitted on all
+    rows to ``root/final``; every eligible trade is checked to have a score."""
+    spark = trades.sparkSession
     data, numeric, categorical = model_frame(trades)
     folds = val.purged_kfold(trades)
-    oof = ml.oof_scores(data, folds, numeric, categorical)
-    root = scratch_path(spark, "oof-models")
-    oof.write.mode("overwrite").parquet(os.path.join(root, "oof"))
+    scores, models = fold_models.fold_scores(data, folds, numeric, categorical, ml.LABEL)
+    scores.write.parquet(os.path.join(root, "oof"))
     stored = spark.read.parquet(os.path.join(root, "oof"))
     eligible = data.join(folds.where(F.col("role") == "test").select("trade_id").distinct(), "trade_id", "left_semi")
     unscored = eligible.join(stored, "trade_id", "left_anti").count()
     if unscored:
         raise RuntimeError(f"{unscored} eligible trades got no out-of-fold score")
-    ml.fit_and_save(data, numeric, categorical, os.path.join(root, "final"))
-    return stored.select("trade_id", "fold", "y", "p_logreg", "p_gbt")
+    fold_models.save_models(spark, models.last(), os.path.join(root, "final"))
+    return stored, models.last()
 
 
-def research_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Step 04: out-of-fold scores of both models and their metrics per fold and scope."""
-    oof = oof_model_scores(spark, base_dir)
-    trades = read_table(spark, base_dir, "trades").select("trade_id", "pnl_R", "regime_up")
-    tg = rs.trade_targets(read_table(spark, base_dir, "trades")).select("trade_id", "y_win")
-    base = oof.join(trades, "trade_id").join(tg, "trade_id", "left").withColumn("y", F.col("y").cast("double"))
-    parts = []
-    for model in ("p_logreg", "p_gbt"):
-        m = val.classifier_metrics(base.withColumn("p", F.col(model)), min_rows=1)
-        parts.append(m.withColumn("model", F.lit(model[2:])))
-    out = parts[0].unionByName(parts[1])
-    return out
+def oof_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Win probabilities of every trade by two models that never saw it."""
+    return train_models(read_table(spark, base_dir, "trades"), scratch_path(spark, "oof-models"))[0]
 
 
 def calibration_rows(spark: SparkSession, base_dir: str) -> DataFrame:
