@@ -103,14 +103,16 @@ def scored_rows(trades: DataFrame, targets: DataFrame, score: str = "markov_prob
                     "regime_up").where(F.col("p").isNotNull() & F.col("y").isNotNull())
 
 
-def classifier_metrics(rows: DataFrame, min_rows: int = 200) -> DataFrame:
+def classifier_metrics(rows: DataFrame, min_rows: int = 200, by: tuple[str, ...] = ()) -> DataFrame:
     """AUC (ties half), average precision, log loss, Brier, accuracy, precision,
-    recall and top-decile R per scope, from counts per distinct score."""
+    recall and top-decile R per scope, and per value of the columns ``by``, from
+    counts per distinct score."""
+    keys = [*by, "scope"]
     scoped = rows.select("*", F.lit("all").alias("scope")).unionByName(
         rows.where(F.coalesce(F.col("regime_up"), F.lit(False))).select("*", F.lit("risk_on").alias("scope")))
     eps = 1e-15
     pc = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
-    base = scoped.groupBy("scope").agg(
+    base = scoped.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("pos_rate"),
         F.avg(-(F.col("y") * F.log(pc) + (1 - F.col("y")) * F.log(1 - pc))).alias("log_loss"),
         F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
@@ -119,21 +121,21 @@ def classifier_metrics(rows: DataFrame, min_rows: int = 200) -> DataFrame:
         F.sum(F.when(F.col("p") >= 0.5, F.col("y"))).alias("_tp"), F.sum("y").alias("_pos"),
         F.percentile("p", 0.9).alias("_q90"),
     ).where(F.col("n") >= min_rows)
-    per_p = scoped.groupBy("scope", "p").agg(F.sum("y").alias("_np"), F.sum(1 - F.col("y")).alias("_nn"))
-    wdesc = Window.partitionBy("scope").orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    wasc = Window.partitionBy("scope").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    per_p = scoped.groupBy(*keys, "p").agg(F.sum("y").alias("_np"), F.sum(1 - F.col("y")).alias("_nn"))
+    wdesc = Window.partitionBy(*keys).orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    wasc = Window.partitionBy(*keys).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     per_p = per_p.withColumn("_ctp", F.sum("_np").over(wdesc)).withColumn(
         "_call", F.sum(F.col("_np") + F.col("_nn")).over(wdesc)).withColumn(
         "_negbelow", F.coalesce(F.sum("_nn").over(wasc), F.lit(0.0)))
-    curve = per_p.groupBy("scope").agg(
+    curve = per_p.groupBy(*keys).agg(
         F.sum(F.col("_np") * (F.col("_ctp") / F.col("_call"))).alias("_apn"),
         F.sum(F.col("_np") * (F.col("_negbelow") + 0.5 * F.col("_nn"))).alias("_aucn"),
         F.sum("_np").alias("_P"), F.sum("_nn").alias("_N"))
-    top = scoped.join(base.select("scope", "_q90"), "scope").where(F.col("p") >= F.col("_q90")).groupBy("scope").agg(
+    top = scoped.join(base.select(*keys, "_q90"), keys).where(F.col("p") >= F.col("_q90")).groupBy(*keys).agg(
         F.avg("pnl_R").alias("top_decile_R"))
-    r = base.join(curve, "scope").join(top, "scope", "left")
+    r = base.join(curve, keys).join(top, keys, "left")
     return r.select(
-        "scope", F.col("n").cast("long"), "pos_rate",
+        *keys, F.col("n").cast("long"), "pos_rate",
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_aucn") / (F.col("_P") * F.col("_N"))).alias("auc"),
         F.when(F.col("_P") > 0, F.col("_apn") / F.col("_P")).alias("ap"),
         "log_loss", "brier", "accuracy", "precision",

@@ -15,6 +15,9 @@ from barwise.operators import validation as val
 from barwise.session import read_table, scratch_path
 
 
+MODELS = ("logreg", "gbt")
+
+
 def model_frame(trades: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     """Trades with the label ``y`` (good trade, R >= 0.5), numeric features as
     doubles and categorical ones as text, per the roles step."""
@@ -50,6 +53,64 @@ def oof_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_models(read_table(spark, base_dir, "trades"), scratch_path(spark, "oof-models"))[0]
 
 
+def model_scores(trades: DataFrame, scores: DataFrame) -> DataFrame:
+    """Out-of-fold scores with one row for each trade and ``model``, its score ``p``, and what the metrics need."""
+    facts = trades.select("trade_id", "entry_ts", "pnl_R", "regime_up").join(rs.trade_targets(trades).select("trade_id", "y_win"), "trade_id")
+    each = F.explode(F.create_map(*(x for m in MODELS for x in (F.lit(m), F.col(f"p_{m}"))))).alias("model", "p")
+    return scores.select("trade_id", "fold", F.col("y").cast("double"), each).join(facts, "trade_id")
+
+
+def research_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train both models on purged folds and measure them per fold, and over all folds (``fold`` null), in each scope."""
+    trades = read_table(spark, base_dir, "trades")
+    rows = model_scores(trades, train_models(trades, scratch_path(spark, "research-models"))[0])
+    whole = val.classifier_metrics(rows, 1, ("model",)).withColumn("fold", F.lit(None).cast("int"))
+    return val.classifier_metrics(rows, 1, ("model", "fold")).unionByName(whole)
+
+
+def compare_models(trades: DataFrame, root: str) -> tuple[DataFrame, dict]:
+    """Metrics of both models by fold and scope, and the one to deploy.
+
+    Chosen is the model whose best calibration has the lowest log loss on the
+    latest trades.  The second result holds its name ``model``, its
+    ``calibrator``, the refitted ``models`` and its out-of-fold ``scores``.
+    """
+    spark = trades.sparkSession
+    scores, models = train_models(trades, root)
+    rows = model_scores(trades, scores)
+    found = {}
+    for model in MODELS:
+        own = rows.where(F.col("model") == model)
+        table, calibrator = ml.calibration_choice(own)
+        loss = table.where("chosen").first()["holdout_log_loss"]
+        found[model] = (loss, calibrator, own)
+    best = min(MODELS, key=lambda m: float("inf") if found[m][0] is None else found[m][0])
+    names = {"none": "none", "platt": "sigmoid", "isotonic": "isotonic"}
+    choice = spark.createDataFrame([(m, names[c["method"]], loss, m == best) for m, (loss, c, _) in found.items()],
+                                   "model string, calibration string, holdout_log_loss double, chosen boolean")
+    metrics = val.classifier_metrics(rows, 1, ("model", "fold")).where((F.col("scope") == "all") | (F.col("n") >= 200))
+    metrics = metrics.withColumn("ap", F.when(F.col("auc").isNotNull(), F.col("ap")))
+    table = metrics.join(F.broadcast(choice), "model").select(
+        "model", "fold", "scope", "n", "pos_rate", "auc", "ap", "log_loss", "brier", "top_decile_R", "calibration", "holdout_log_loss", "chosen")
+    return table, {"model": best, "calibrator": found[best][1], "models": models, "scores": found[best][2]}
+
+
+def write_bundle(trades: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
+    """Compare the models and store the metrics and, below ``root/bundle``, all that scoring needs."""
+    table, best = compare_models(trades, root)
+    path = os.path.join(root, "metrics")
+    table.write.parquet(path)
+    calibrated = ml.calibrate(best["scores"], best["calibrator"]).withColumn("p", F.col("p_cal"))
+    parts = ml.save_bundle(os.path.join(root, "bundle"), best["models"], best["model"], best["calibrator"],
+                           val.threshold_table(calibrated, min_trades=1), "y_good_05")
+    return trades.sparkSession.read.parquet(path), parts
+
+
+def model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which model to deploy: metrics by fold and scope; the chosen one is stored with its calibrator."""
+    return write_bundle(read_table(spark, base_dir, "trades"), scratch_path(spark, "model-comparison"))[0]
+
+
 def calibration_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     trades = read_table(spark, base_dir, "trades")
     tg = rs.trade_targets(trades)
@@ -77,18 +138,11 @@ def calibration_ev_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/thresholds")
 
 
-def policy_candidates(spark: SparkSession, base_dir: str):
-    rows = calibration_rows(spark, base_dir)
-    table, calib = ml.calibration_choice(rows)
-    return rows, table, calib
-
-
 def select_policy(spark: SparkSession, base_dir: str, top: int = 5, min_trades: int = 20) -> DataFrame:
     """Model with the lowest holdout log loss; its best and top five thresholds
     by mean R per scope; the risk-on scope preferred when it has any."""
-    rows, table, calib = policy_candidates(spark, base_dir)
-    best = table.orderBy(F.col("holdout_log_loss").asc_nulls_last(), "holdout_brier").first()["method"]
-    cal = ml.calibrate(rows, calib if best == calib["method"] else {"method": "none"}).withColumn("p", F.col("p_cal"))
+    _, best = compare_models(read_table(spark, base_dir, "trades"), scratch_path(spark, "policy-models"))
+    cal = ml.calibrate(best["scores"], best["calibrator"]).withColumn("p", F.col("p_cal"))
     parts = []
     for scope, sub in (("all", cal), ("risk_on", cal.where(F.coalesce(F.col("regime_up"), F.lit(False))))):
         t = val.threshold_table(sub, min_trades=min_trades).withColumn("scope", F.lit(scope))
@@ -98,48 +152,22 @@ def select_policy(spark: SparkSession, base_dir: str, top: int = 5, min_trades:
     ranked = allt.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     has_risk_on = ranked.where(F.col("scope") == "risk_on").count() > 0
     preferred = "risk_on" if has_risk_on else "all"
-    return ranked.select(F.lit(best).alias("model"), "scope", "rank", "threshold", "n", "precision", "mean_R",
+    return ranked.select(F.lit(best["model"]).alias("model"), "scope", "rank", "threshold", "n", "precision", "mean_R",
                          ((F.col("scope") == preferred) & (F.col("rank") == 1)).alias("chosen"))
 
 
-BUNDLE_FEATURES = ["rs_pct", "rsi_1h", "adx_1h", "vol_mult", "oi_z_7d", "atr_pct", "don_dist_atr"]
-
-
-def deployment_bundle(spark: SparkSession, base_dir: str, path: str) -> str:
-    """Fit the deployment model on trade features that signals also carry,
-    with the chosen calibrator and the threshold table, and save the bundle."""
-    trades = read_table(spark, base_dir, "trades")
-    tg = rs.trade_targets(trades).select("trade_id", F.col("y_good_05").cast("double").alias(ml.LABEL))
-    data = trades.join(tg, "trade_id").where(F.col(ml.LABEL).isNotNull())
-    data = data.select("trade_id", "entry_ts", ml.LABEL, *[F.col(c).cast("double").alias(c) for c in BUNDLE_FEATURES])
-    pipe = ml.logreg(BUNDLE_FEATURES, [])
-    n = data.count()
-    pipe.getStages()[-1].setRegParam(1.0 / max(n, 1))
-    model = pipe.fit(ml.class_weights(data))
-    raw = ml.positive_prob(model.transform(data), "p").select("trade_id", "entry_ts", ml.LABEL, "p")
-    _, calib = ml.calibration_choice(raw)
-    thresholds = val.threshold_table(ml.calibrate(raw, calib).withColumn("p", F.col("p_cal")).withColumn(
-        "y_win", F.lit(None).cast("double")).withColumn("pnl_R", F.lit(None).cast("double")), min_trades=1)
-    ml.save_bundle(path, model, BUNDLE_FEATURES, [], calib, thresholds, "y_good_05")
-    return path
-
-
 def deployment_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Step 07: one versioned bundle folder; returns what it holds."""
-    path = scratch_path(spark, "bundle")
-    deployment_bundle(spark, base_dir, path)
-    rows = [(name, os.path.join(path, name)) for name in sorted(os.listdir(path)) if not name.startswith(".")]
-    return spark.createDataFrame(rows, "artifact string, path string")
+    """Step 07: the chosen model, its calibrator, feature manifest and thresholds in one new folder; returns what it holds."""
+    parts = write_bundle(read_table(spark, base_dir, "trades"), scratch_path(spark, "deployment"))[1]
+    return spark.createDataFrame(sorted(parts.items()), "artifact string, path string")
 
 
 def score_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every signal with the exported bundle (features derived from the signal columns)."""
-    path = scratch_path(spark, "bundle")
-    deployment_bundle(spark, base_dir, path)
-    bundle = ml.load_bundle(spark, path)
+    root = scratch_path(spark, "deployment")
+    write_bundle(read_table(spark, base_dir, "trades"), root)
     signals = col.derived_features(read_table(spark, base_dir, "signals"))
-    scored = ml.score_with_bundle(signals, bundle)
-    return scored.select("ts", "symbol", "variant_id", "score")
+    return ml.score_with_bundle(signals, ml.load_bundle(spark, os.path.join(root, "bundle")), ["ts", "symbol", "variant_id"])
 
 
 def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 8, seed: int = 11) -> DataFrame:
