@@ -77,7 +77,9 @@ def compare_models(trades: DataFrame, root: str) -> tuple[DataFrame, dict]:
     """
     spark = trades.sparkSession
     scores, models = train_models(trades, root)
-    rows = model_scores(trades, scores)
+    path = os.path.join(root, "scores")
+    model_scores(trades, scores).write.parquet(path)
+    rows = spark.read.parquet(path)
     found = {}
     for model in MODELS:
         own = rows.where(F.col("model") == model)
