@@ -91,7 +91,8 @@ def risk_metrics(equity: DataFrame, initial_capital: float = 2000.0) -> DataFram
         F.count("_r").alias("_nr"), F.avg("_r").alias("_mr"), F.stddev_samp("_r").alias("_sr"),
     )
     years = F.greatest(F.datediff("_d1", "_d0") / 365.25, F.lit(1e-9))
-    cagr = F.when(F.col("_first") > 0, F.pow(F.col("_last") / F.col("_first"), 1 / years) - 1)
+    # An account that ends below zero has no growth rate.
+    cagr = F.when((F.col("_first") > 0) & (F.col("_last") >= 0), F.pow(F.col("_last") / F.col("_first"), 1 / years) - 1)
     max_dd = -F.col("_mindd")
     sharpe = F.when((F.col("_nr") >= 10) & (F.col("_sr") != 0), F.col("_mr") / F.col("_sr") * F.lit(math.sqrt(365)))
     base = per.select("variant_id", (F.col("_last") / initial_capital - 1).alias("total_return"), max_dd.alias("max_dd"),

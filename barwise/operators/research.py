@@ -372,6 +372,7 @@ def exit_diagnostics(trades: DataFrame) -> DataFrame:
 
 
 def score_bins(trades: DataFrame, score: str = "markov_prob_up_4h", n_bins: int = 10) -> DataFrame:
+    """Exit mix and returns by quantile bin of the score; equal edges are merged, and equal scores make one bin."""
     t = trades.where(F.col(score).isNotNull())
     qs = [k / n_bins for k in range(n_bins + 1)]
     edges = t.agg(F.array_distinct(F.percentile(score, F.array(*[F.lit(q) for q in qs]))).alias("_e"))
@@ -380,7 +381,7 @@ def score_bins(trades: DataFrame, score: str = "markov_prob_up_4h", n_bins: int
     b = F.least(F.size(F.filter(inner, lambda e: e < F.col(score))), F.greatest(F.size("_e") - 2, F.lit(0)))
     j = j.withColumn("bin", b.cast("int")).withColumn("_cls", exit_class(F.col("exit_reason")))
     return j.groupBy("bin").agg(
-        F.first(F.element_at("_e", F.col("bin") + 1)).alias("lo"), F.first(F.element_at("_e", F.col("bin") + 2)).alias("hi"),
+        F.first(F.element_at("_e", F.col("bin") + 1)).alias("lo"), F.first(F.coalesce(F.try_element_at("_e", F.col("bin") + 2), F.element_at("_e", -1))).alias("hi"),
         F.count(F.lit(1)).alias("n"), F.avg("pnl_R").alias("mean_pnl_R"),
         F.avg((F.col("_cls") == "TP").cast("double")).alias("tp_rate"),
         F.avg((F.col("_cls") == "SL").cast("double")).alias("sl_rate"),

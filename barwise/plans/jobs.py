@@ -9,6 +9,7 @@ loop over runs.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from barwise.operators.asof import asof_join
 from barwise.operators.resample import carry_to_bars, resample_ohlcv
 from barwise.session import read_table, scratch_path
 from barwise.sources import landing, tables
-from barwise.sources.lake import load_clean_bars
+from barwise.sources.lake import clean_bars, load_clean_bars
 
 KEY = ["variant_id", "symbol", "ts"]
 
@@ -56,7 +57,7 @@ def scout_signals(spark: SparkSession, base_dir: str, out_dir: str | None = None
     universe = landing.universe_resolution(read_table(spark, base_dir, "watchlist"), candles)
     keep = universe.where(F.col("action") == "keep").select("symbol")
     bars = load_clean_bars(spark, base_dir).join(F.broadcast(keep), "symbol", "left_semi")
-    rs = feat.relative_strength(bars)
+    rs = feat.relative_strength(load_clean_bars(spark, base_dir, ["close", "volume"]))  # ranked among all symbols
     liquid = feat.liquidity_filter(bars).where(F.col("liquid")).select("day", "symbol")
     root = out_dir or scratch_path(spark, "scout")
     rs.write.mode("overwrite").parquet(f"{root}/relative_strength")
@@ -84,6 +85,12 @@ def scout_signal_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backtest
 
+def take_positions(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that a variant trades: one position at a time in each symbol, under the daily cap."""
+    kept = out.non_overlapping(outcomes).where(F.col("status") == "kept")
+    return outcomes.join(out.daily_cap(kept).select(*KEY), KEY, "left_semi")
+
+
 def backtest_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate signals, label first touch, apply the one-position and daily-cap
     rules and price each kept trade."""
@@ -92,10 +99,7 @@ def backtest_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     bars = load_clean_bars(spark, base_dir, ["high", "low", "close"])
     gated = sig.signal_gates(signals, scores).where(F.col("passed"))
     labelled = out.first_touch_labels(gated, bars)
-    rules = out.non_overlapping(labelled).where(F.col("status") == "kept")
-    capped = out.daily_cap(rules).select(*KEY)
-    kept = labelled.join(capped, KEY, "left_semi")
-    return out.trade_pnl(kept)
+    return out.trade_pnl(take_positions(labelled))
 
 
 def variant_kpis(trades: DataFrame) -> DataFrame:
@@ -242,8 +246,9 @@ def param_sweep_job(spark: SparkSession, base_dir: str, top_k: int = 5) -> DataF
 
 def policy_sweep_job(spark: SparkSession, base_dir: str, lam: float = 2.0, mu: float = 1.0) -> DataFrame:
     """Long-side policy grid (score threshold x down-regime size factor): each
-    point gates the long signals, sizes the labelled trades and is ranked by
-    policy utility.  The grid is a broadcast column, labels are computed once."""
+    point gates the long signals, takes one position at a time under the daily
+    cap, sizes the trades and is ranked by policy utility.  The grid is a
+    broadcast column, labels are computed once."""
     signals = read_table(spark, base_dir, "signals").where(F.lower(F.col("side")) == "long")
     scores = read_table(spark, base_dir, "meta_scores")
     bars = load_clean_bars(spark, base_dir, ["high", "low", "close"])
@@ -259,6 +264,7 @@ def policy_sweep_job(spark: SparkSession, base_dir: str, lam: float = 2.0, mu: f
     mult = mult * F.when(F.col("hist") < 0, F.col("down_mult")).otherwise(F.lit(1.0))
     g = g.withColumn("pnl", F.col("pnl") * mult)
     g = g.withColumn("policy", F.format_string("thr=%.2f|down=%.2f", F.col("threshold"), F.col("down_mult")))
+    g = take_positions(g.withColumn("variant_id", F.concat_ws("|", "policy", "variant_id")))
     util = perf.policy_utility(g.select(F.col("policy").alias("variant_id"), "pnl", "regime_up", "exit_ts",
                                         F.lit(None).cast("double").alias("pnl_R")), lam, mu)
     return util.withColumn("rank", F.row_number().over(Window.orderBy(F.col("utility").desc(), "variant_id")).cast("int"))
@@ -479,39 +485,45 @@ def golden_feature_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_snapshot(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    trades = read_table(spark, base_dir, "trades")
-    bars = load_clean_bars(spark, base_dir, ["close", "volume"])
-    outcomes = out.first_touch_labels(read_table(spark, base_dir, "signals"), load_clean_bars(
-        spark, base_dir, ["high", "low", "close"]))
+def run_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> dict[str, DataFrame]:
+    """The outputs of a run that are kept to compare later runs with; ``as_of`` leaves out bars that landed later."""
+    candles = read_table(spark, base_dir, "candles")
+    bars = clean_bars(candles if as_of is None else candles.where(F.col("ingested_at") <= F.lit(as_of)), ["high", "low", "close", "volume"])
+    signals, trades = read_table(spark, base_dir, "signals"), read_table(spark, base_dir, "trades")
     return {
-        "signals": read_table(spark, base_dir, "signals"),
+        "signals": signals,
         "trades": trades,
         "equity": perf.daily_equity_curve(trades),
         "rs": feat.relative_strength(bars),
-        "lock": out.non_overlapping(outcomes),
+        "lock": out.non_overlapping(out.first_touch_labels(signals, bars)),
     }
 
 
-def canary_regression_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Snapshot a run (row count and fingerprint per output, rows stored),
-    rerun and compare: per output the counts, fingerprints, whether they
-    match, and how many rows differ either way."""
+def canary_regression_check(spark: SparkSession, base_dir: str, baseline: str | None = None) -> DataFrame:
+    """Compare today's run with a stored one: counts and fingerprints of each
+    output, and every row that only one of them has, as JSON.
+
+    ``baseline`` is the folder of the stored run, a table for each output.
+    Without it, the run that was possible a day before the last bars landed is
+    stored first, so the differences are what that day has changed.  An output
+    without differences has one row, with a null ``side``."""
     root = scratch_path(spark, "canary")
-    base = run_snapshot(spark, base_dir)
-    for name, df in base.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-    rows = []
+    if baseline is None:
+        baseline = f"{root}/baseline"
+        as_of = read_table(spark, base_dir, "candles").agg(F.max("ingested_at") - F.expr("INTERVAL 1 DAY")).first()[0]
+        for name, df in run_snapshot(spark, base_dir, as_of).items():
+            df.write.parquet(f"{baseline}/{name}")
+    parts = []
     for name, df in run_snapshot(spark, base_dir).items():
-        stored = spark.read.parquet(f"{root}/{name}")
-        a = tables.fingerprint(stored).select(F.col("n_rows").alias("baseline_rows"), F.col("fp").alias("baseline_fp"))
-        b = tables.fingerprint(df.select(*stored.columns))
-        n_diff = tables.differing_rows(stored, df.select(*stored.columns)).agg(F.count(F.lit(1)).alias("n_diff_rows"))
-        rows.append(b.crossJoin(a).crossJoin(n_diff).select(F.lit(name).alias("output"), "*"))
-    res = rows[0]
-    for r in rows[1:]:
-        res = res.unionByName(r)
-    return res.withColumn("match", (F.col("n_rows") == F.col("baseline_rows")) & (F.col("fp") == F.col("baseline_fp")))
+        df.write.parquet(f"{root}/current/{name}")
+        old, new = spark.read.parquet(f"{baseline}/{name}"), spark.read.parquet(f"{root}/current/{name}")
+        new = new.select(*old.columns)
+        a = tables.fingerprint(old).select(F.col("n_rows").alias("baseline_rows"), F.col("fp").alias("baseline_fp"))
+        b = tables.fingerprint(new).select(F.lit(name).alias("output"), "n_rows", "fp")
+        rows = tables.differing_rows(old, new, ("baseline", "current")).select("side", F.to_json(F.struct(*old.columns)).alias("row"))
+        match = (F.col("n_rows") == F.col("baseline_rows")) & (F.col("fp") == F.col("baseline_fp"))
+        parts.append(b.crossJoin(a).withColumn("match", match).join(rows, F.lit(True), "left"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def breakout_retest_signals(spark: SparkSession, base_dir: str) -> DataFrame:

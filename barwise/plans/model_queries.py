@@ -242,7 +242,7 @@ def average_precision(scored: DataFrame, keys: list[str]) -> DataFrame:
     return g.groupBy(*keys).agg((F.sum(F.col("_tp") * F.col("_ctp") / F.col("_cn")) / F.sum("_tp")).alias("ap"))
 
 
-def prune_features(spark: SparkSession, base_dir: str, k: int = 30) -> DataFrame:
+def prune_features(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Join two importance rankings (permutation drop and absolute logistic
     coefficients of standardised features) and list the k least important."""
     perm = permutation_importance(spark, base_dir)

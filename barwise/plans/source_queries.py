@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwise.plans.bar_queries import CLEAN_BARS_CTE
 from barwise.session import read_table, scratch_path
 from barwise.sources import landing, tables
-from barwise.sources.lake import BAR_COLUMNS, append_new_bars, bar_lake_scan, clean_bars, load_clean_bars, merge_into_lake
+from barwise.sources.lake import BAR_COLUMNS, bar_lake_scan, clean_bars, load_clean_bars, merge_into_lake
 
 SQL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -159,9 +159,7 @@ def bar_append_merge_query(spark: SparkSession, base_dir: str) -> DataFrame:
     lake_dir = scratch_path(spark, "lake")
     lake.write.mode("overwrite").partitionBy("symbol").parquet(lake_dir)
     merge_into_lake(spark, lake_dir, new)
-    merge_into_lake(spark, lake_dir, new)
-    merged = append_new_bars(lake, new)
-    return merged.select("symbol", "ts", *BAR_COLUMNS, "origin")
+    return merge_into_lake(spark, lake_dir, new).select("symbol", "ts", *BAR_COLUMNS, "origin")
 
 
 def bar_lake_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,11 +209,12 @@ FROM p GROUP BY symbol
 """
 
 
-def signal_store_roundtrip_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def signal_store_roundtrip_query(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Store all signals and read back those from ``start`` to ``end`` (UTC dates, both included)."""
     sig = read_table(spark, base_dir, "signals")
     path = scratch_path(spark, "signal-store")
     tables.write_signals(sig, path)
-    return tables.read_signals(spark, path)
+    return tables.read_signals(spark, path, start, end)
 
 
 SIGNAL_STORE_ROUNDTRIP_SQL = """

@@ -27,12 +27,16 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     A cluster names a folder every executor can reach; a job must use it for
     checkpoints and intermediate tables.  ``fallback`` is only used when the
     session names none (local runs and tests); it is then set on the session.
-    Without either, a fresh local folder is made, which only suits local mode.
+    Without either, a fresh local folder is made in local mode; elsewhere that
+    is an error, as executors could not reach it.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
     if fallback is None:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         fallback = tempfile.mkdtemp(prefix="barwise-ckpt-")
     try:
         spark.conf.set("spark.checkpoint.dir", fallback)
@@ -44,6 +48,13 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark knows; none if the folder does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def scratch_path(spark: SparkSession, label: str, fallback: str | None = None) -> str:
     """A fresh, unique folder below the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark, fallback)

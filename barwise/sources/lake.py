@@ -22,7 +22,7 @@ BAR_COLUMNS = [
 def latest_copy(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """One row per key: the values of the row with the largest ``order_col``.
 
-    Written as a hash aggregate (``max_by`` of a struct) rather than a ranking
+    Written as an aggregate (``max_by`` of a struct) rather than a ranking
     window, so duplicates are combined map-side before the shuffle.
     """
     packed = F.struct(*[F.col(c) for c in value_cols])
@@ -143,11 +143,12 @@ def merge_into_lake(spark: SparkSession, lake_dir: str, new: DataFrame) -> DataF
     ``append`` mode into their symbol partitions, so history is never
     rewritten.  They are staged first, so the lake is not read while it is
     written; a rerun or a restart after a stop finds nothing newer and adds no
-    duplicates.
+    duplicates.  Added rows have the ``origin`` ``payload``, all others ``lake``.
     """
-    existing = spark.read.parquet(lake_dir).drop("origin")
-    added = append_new_bars(existing, new).where(F.col("origin") == "payload").drop("origin")
+    values = ", ".join(f"{c} double" for c in BAR_COLUMNS)
+    stored = spark.read.schema(f"symbol string, ts timestamp, {values}, origin string")
+    added = append_new_bars(stored.parquet(lake_dir), new).where(F.col("origin") == "payload")
     staging = scratch_path(spark, "lake-append")
     added.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("append").partitionBy("symbol").parquet(lake_dir)
-    return spark.read.parquet(lake_dir)
+    return stored.parquet(lake_dir).withColumn("origin", F.coalesce("origin", F.lit("lake")))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from barwise.functions.columns import strip
 from barwise.functions.timeparse import parse_open_time
+from barwise.session import list_names
 from barwise.sources.lake import BAR_COLUMNS, latest_copy
 
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -76,21 +77,23 @@ def csv_bars(drops: DataFrame) -> DataFrame:
 def ingest_csv_drops(spark: SparkSession, drops: DataFrame, out_dir: str) -> DataFrame:
     """Convert landed CSV files into a symbol-partitioned bar table.
 
-    Accepted bars are appended under ``out_dir/bars``, every file's status
-    (rejects with their reason) under ``out_dir/files``.  Files already
-    recorded there are skipped on a rerun, so a restart adds nothing twice.
+    Accepted bars go to ``out_dir/bars``, every file's status (rejects with their
+    reason) to ``out_dir/files``.  Files already recorded there are skipped on a
+    rerun.  Each file's bars have a folder of their own below their symbol, which
+    is replaced as a whole: a restart after a stop between the two writes adds
+    nothing twice.
     """
     files_dir = os.path.join(out_dir, "files")
     bars_dir = os.path.join(out_dir, "bars")
     todo = drops
-    if os.path.exists(files_dir):
-        done = spark.read.parquet(files_dir).select("file_name")
+    if list_names(spark, files_dir):
+        done = spark.read.schema("file_name string").parquet(files_dir)
         todo = drops.join(done, "file_name", "left_anti")
     status = csv_file_status(todo)
-    bars = csv_bars(todo)
-    bars.drop("file_name").write.mode("append").partitionBy("symbol").parquet(bars_dir)
+    bars = csv_bars(todo).withColumn("file", F.md5("file_name")).drop("file_name")
+    bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "file").parquet(bars_dir)
     status.write.mode("append").parquet(files_dir)
-    return spark.read.parquet(bars_dir)
+    return spark.read.schema(bars.schema).parquet(bars_dir).drop("file")
 
 
 # ---------------------------------------------------------------- exchange pages
