@@ -29,7 +29,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How a text is split before merging.
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
-#: States kept by one Python worker, and pieces with their ids.
+#: States kept by one Python worker, and pieces of at most ``SHORT`` bytes with their ids.
 STATES = 200_000
 PIECES = 300_000
 #: Longest piece, in bytes, that runs side by side with others.
@@ -265,7 +265,8 @@ class TextEncoder:
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, pieces: set[str]) -> list[str]:
+        """Make the ids of all pieces known; returns the long ones, which are not to be kept."""
         if len(self.known) > PIECES:
             self.known = {}
         new = [p for p in pieces if p not in self.known]
@@ -273,14 +274,17 @@ class TextEncoder:
         short = iter(self.machine.encode_all([d for d in data if len(d) <= SHORT]))
         for p, d in zip(new, data):
             self.known[p] = next(short) if len(d) <= SHORT else np.array(self.machine.encode(d), dtype="<u4").tobytes()
+        return [p for p, d in zip(new, data) if len(d) > SHORT]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; null counts as empty."""
         out, rest = [], iter(texts)
         while part := self._next(rest):
             split = [self.split(t) for t in part]
-            self._learn(set().union(*split))
+            long = self._learn(set().union(*split))
             out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            for p in long:
+                del self.known[p]
         return out
 
     @staticmethod
@@ -325,10 +329,15 @@ def encode_texts(docs: DataFrame, keep: list[str], rank_file: str, text: str = "
 
 
 def decode_ids(encoded: DataFrame, keep: list[str], rank_file: str, ids: str = "ids") -> DataFrame:
-    """``keep`` columns of every row with ``decoded``, the text of its ids; null counts as no ids."""
+    """``keep`` columns of every row with ``decoded``, the text of its ids; null counts as no ids.
+
+    A kept column called ``decoded`` gives way.
+    """
     lines = encoded.sparkSession.sparkContext.broadcast(_rank_lines(rank_file))
-    kept = encoded.select(*keep, ids)
-    schema = kept.drop(ids).schema.add("decoded", "string")
+    keep = [k for k in dict.fromkeys(keep) if k != "decoded"]
+    rows = encoded.select(*(F.col(f"`{k}`") for k in keep))
+    schema = rows.schema.add("decoded", "string")
+    kept = encoded.select(*(F.col(f"`{k}`") for k in keep), F.col(f"`{ids}`").alias("__ids"))
 
     def run(batches):
         import pyarrow as pa

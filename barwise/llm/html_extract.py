@@ -8,8 +8,8 @@ declares as no part of the text.
 
 If a page marks its article, the text is taken from there and headings and
 paragraphs in it always stay, however often they recur.  What holds an article
-is never a template.  Class names drop nothing but comments beside an article,
-for sites use the same words around their text.
+is never a template.  Class names drop only comments beside an article and small
+boxes named as notices or adverts, for sites use the same words around their text.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ DROPPED = frozenset("aside button dialog fieldset footer form head menu nav obje
 ROLES = frozenset("alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in the class or id of a box of comments.
 COMMENTS = frozenset("comment comments disqus replies".split())
+#: A box is clutter if one of its class names or its id is made of these words only, and it is small.
+CLUTTER = frozenset("ad ads advert adverts advertisement banner cookie notice notices promo promoted sidebar sponsored".split())
 #: An open paragraph or item ends where one of these begins.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -50,7 +52,7 @@ PAGES = 10
 
 
 class _Node:
-    __slots__ = ("tag", "start", "end", "parent", "first", "last", "holds_article", "declared", "hidden", "in_article", "comments", "size")
+    __slots__ = ("tag", "start", "end", "parent", "first", "last", "holds_article", "declared", "hidden", "in_article", "comments", "clutter", "size")
 
 
 def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
@@ -108,13 +110,14 @@ def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
             "html", "body", "main", "article") and (role := ROLE.search(m[4])) is not None and role[1].lower() in ROLES
         node.comments = bool(m[4]) and tag in BOX and any(
             not COMMENTS.isdisjoint(re.split(r"[^a-z0-9]+", "".join(x).lower())) for x in MARKS.findall(m[4]))
+        node.clutter = bool(m[4]) and tag in BOX and any(_is_clutter(name) for x in MARKS.findall(m[4]) for name in "".join(x).lower().split())
         node.hidden = open_.hidden or node.declared
         nodes.append(node)
         open_ = node
     if done < len(html):
         texts.append((open_, html[done:]))
-    if any(n.comments for n in nodes):
-        _declare_comments(root, nodes, texts)
+    if any(n.comments or n.clutter for n in nodes):
+        _declare_named(root, nodes, texts)
     # Comments may be articles as well; one in a declared box only counts if there is none elsewhere.
     articles = [n for n in nodes if n.tag in ("article", "main") and not n.declared]
     articles = [n for n in articles if not n.hidden] or [n for n in articles if not n.parent.in_article]
@@ -129,8 +132,16 @@ def parse(html: str) -> tuple[list[_Node], list[tuple[_Node, str | None]]]:
     return nodes, texts
 
 
-def _declare_comments(root: _Node, nodes: list[_Node], texts: list[tuple[_Node, str | None]]) -> None:
-    """Declare boxes named as comments, if there is an article outside them; never one that holds most of the page's text."""
+def _is_clutter(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words) and words <= CLUTTER
+
+
+def _declare_named(root: _Node, nodes: list[_Node], texts: list[tuple[_Node, str | None]]) -> None:
+    """Declare boxes named as clutter, and those named as comments if there is an article outside them.
+
+    A box that holds most of the page's text stays.
+    """
     root.size = 0
     for node in nodes:
         node.size = 0
@@ -139,6 +150,10 @@ def _declare_comments(root: _Node, nodes: list[_Node], texts: list[tuple[_Node,
             node.size += len(text.strip())
     for node in reversed(nodes):
         node.parent.size += node.size
+    for node in nodes:
+        if node.clutter and 2 * node.size <= root.size:
+            node.declared = True
+        node.hidden = node.hidden or node.declared or node.parent.hidden
     boxes = [n for n in nodes if n.comments and 2 * n.size <= root.size]
     found = {id(n) for n in boxes}
     for node in nodes:

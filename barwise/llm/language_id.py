@@ -13,6 +13,8 @@ a phrase ends at a segment's end.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from barwise.llm.common import map_texts
 SEGMENT = 256
 #: Classes of characters: padding, what separates words, letters that no sample holds; learned letters follow.
 PAD, GAP, UNKNOWN = 0, 1, 2
+FIRST = 3
+#: Classes left for letters.  If there are more letters, the most frequent take one class each, the others a lead and one or two more.
+DIGITS, SINGLE, LEADS = 253, 125, 64
 
 
 def training_sample(labelled: DataFrame, key: str, text: str, lang: str, docs_per_language: int, chars_per_doc: int) -> dict[str, str]:
@@ -42,21 +47,40 @@ def training_sample(labelled: DataFrame, key: str, text: str, lang: str, docs_pe
 
 
 def character_classes(samples: list[str]) -> np.ndarray:
-    """Class of each code point; both cases of a letter share one."""
-    letters = sorted({c for s in samples for c in s.lower() if c.isalpha()})[: 255 - UNKNOWN]
-    table = np.full(0x110000, GAP, dtype=np.uint8)
-    table[[i for i in range(0x110000) if chr(i).isalpha()]] = UNKNOWN
-    for k, c in enumerate(letters):
-        table[ord(c)] = UNKNOWN + 1 + k
-        if len(c.upper()) == 1:
-            table[ord(c.upper())] = UNKNOWN + 1 + k
+    """Classes of each code point, up to three, ``PAD`` after them; both cases of a letter share theirs."""
+    count = Counter(c for s in samples for c in s.lower() if c.isalpha())
+    letters = sorted(count, key=lambda c: (-count[c], c))
+    spelled = [_spell(k, len(letters)) for k in range(len(letters))]
+    table = np.zeros((0x110000, max(map(len, spelled), default=1)), dtype=np.uint8)
+    table[:, 0] = GAP
+    table[[i for i in range(0x110000) if chr(i).isalpha()], 0] = UNKNOWN
+    for c, classes in zip(letters, spelled):
+        for form in {c, c.upper()}:
+            if len(form) == 1:
+                table[ord(form), :len(classes)] = classes
     return table
 
 
+def _spell(k: int, n: int) -> list[int]:
+    """Classes of the ``k``-th of ``n`` letters."""
+    if n <= DIGITS or k < SINGLE:
+        return [FIRST + k]
+    k -= SINGLE
+    if k < LEADS * DIGITS:
+        return [FIRST + SINGLE + k // DIGITS, FIRST + k % DIGITS]
+    k -= LEADS * DIGITS
+    return [FIRST + SINGLE + LEADS + k // DIGITS**2, FIRST + k // DIGITS % DIGITS, FIRST + k % DIGITS]
+
+
 def codes(text: str, classes: np.ndarray) -> np.ndarray:
     """Classes of a text's characters, runs of separators as one."""
-    c = classes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-    return c[(c != GAP) | (np.append(GAP + 1, c[:-1]) != GAP)] if len(c) else c
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    first = classes[:, 0][points]
+    own = (first != GAP) | (np.append(GAP + 1, first[:-1]) != GAP) if len(first) else first > 0
+    if classes.shape[1] == 1:
+        return first[own]
+    spelled = classes[points[own]]
+    return spelled[spelled != PAD]
 
 
 def suffix_automaton(seq: np.ndarray, n_classes: int) -> np.ndarray:

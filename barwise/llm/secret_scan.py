@@ -65,6 +65,9 @@ WORDS, CODES = 0.5, 0.25
 #: Runs from the length on at which a code is rare enough to be a discovery at all.
 LONG = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % math.ceil(math.log(FALSE_SHARE, CODES)))
 
+#: Results are kept for runs up to this length only, so that embedded files don't fill the memory.
+SHORT = 64
+
 STAY, CHANGE = math.log(1 - SWITCH), math.log(SWITCH / 3)
 #: Kind of each symbol, and the logs of its share of that kind in usual and in unusual words.
 SYMBOLS = {c: ("a" if c.islower() else "A", math.log(LETTERS[c.lower()] / 100), math.log(1 / 26)) for c in ENCODINGS["lower"] + ENCODINGS["upper"]} | {
@@ -116,15 +119,23 @@ def writing_p(run: str, alphabet: str) -> tuple[float, float]:
     return math.exp(min(0.0, max(usual, unusual, len(run) * math.log(CODES)))), usual
 
 
-@lru_cache(1 << 16)
 def key_p(run: str) -> tuple[float, float]:
     """``writing_p`` of a run that looks random in its encoding; 1 for others and where no number of discoveries could make it one."""
+    return _short_key_p(run) if len(run) <= SHORT else _any_key_p(run)
+
+
+def _any_key_p(run: str) -> tuple[float, float]:
     if (name := infer_encoding(run)) is None:
         return 1.0, 0.0
     p = writing_p(run, ENCODINGS[name])
     return p if p[0] <= FALSE_SHARE and looks_random(run, ENCODINGS[name]) else (1.0, 0.0)
 
 
+@lru_cache(1 << 16)
+def _short_key_p(run: str) -> tuple[float, float]:
+    return _any_key_p(run)
+
+
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, place of the kind in assign, access, hex, end) of the secrets of known form, in order."""
     found = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]

@@ -1,4 +1,8 @@
-from barwise.llm.html_extract import extract_main_text, main_text, page_texts
+import random
+import re
+from collections import defaultdict
+
+from barwise.llm.html_extract import PAGES, extract_main_text, main_text, page_texts
 
 MENU = "<div class='m'><ul><li><a href='/a'>Home</a><li><a href='/b'>About</a></ul></div>"
 
@@ -56,3 +60,32 @@ def test_broken_and_odd_markup():
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
     assert main_text("<p>1 < 2 and 3 > 2</p>") == "1 < 2 and 3 > 2"
     assert main_text("<p title='a > b'>quoted</p>") == "quoted"
+
+
+def test_small_boxes_named_as_clutter_go():
+    story = "<p>" + "A long story. " * 9 + "</p>"
+    text = ("A long story. " * 9).strip()
+    notes = "<div class=notice>Mind this</div><div class='box ad-banner'>Buy</div><section id=sidebar><p>More</section>"
+    assert main_text(f"<article>{story}{notes}</article>") == main_text(f"<body>{notes}{story}") == text
+    # Names of boxes around the text, or of which clutter is a part only, say nothing.
+    assert main_text(f"<div class=sidebar>{story}</div><p>End") == text + "\nEnd"
+    assert main_text(f"{story}<div class='has-sidebar ad-free'>Text</div>") == text + "\nText"
+    assert main_text(f"<div class=notice><article>{story}</article></div>") == text
+
+
+def test_counts_agree_with_a_plain_version(spark):
+    rng = random.Random(4)
+    boxes = [f"<{tag}><p>Box {k}</p></{tag}>" for k, tag in enumerate(["div", "table", "ul", "section"] * 8)]
+    pages = []
+    for k in range(150):
+        host = rng.choice(["a.example", "b.example", "c.example"])
+        some = [b for i, b in enumerate(boxes) if rng.random() < 1 / (1 + i % 9)]
+        pages.append((k, host, [*some, f"<p>Story {k // 2}</p>"]))  # some pages of a host are alike but for their boxes
+    texts = defaultdict(set)
+    for _, host, parts in pages:
+        for part in parts:
+            texts[host, part].add(tuple(parts))
+    want = {k: "\n".join(re.sub("<[^>]*>", "", p) for p in parts if p.startswith("<p>") or len(texts[host, p]) < PAGES) for k, host, parts in pages}
+    rows = [(k, f"http://{host}/{k}", f"<body>{''.join(parts)}</body>") for k, host, parts in pages]
+    got = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want and any(len(t) < PAGES for t in texts.values())

@@ -46,3 +46,22 @@ def test_odd_texts_and_labels(spark):
     assert all(0 <= s <= 1 for _, s in found.values())
     none = lid.identify_languages(docs, train.where("false"), ["doc_id"]).collect()
     assert {r.lang_pred for r in none} == {"und"} and lid.identify_languages(docs.where("false"), train, ["doc_id"]).count() == 0
+
+
+def test_languages_of_many_letters(spark):
+    # Two made-up languages whose letters come after 400 others and differ in nothing but the letters.
+    rng = np.random.default_rng(5)
+    word = lambda first: "".join(chr(first + k) for k in rng.integers(0, 300, 4))
+    text = lambda first, n: " ".join(word(first) for _ in range(n))
+    many = " ".join(chr(0x4E00 + k) for k in range(400))
+    rows = [(k, lang, text(first, 150)) for k, (lang, first) in enumerate([("x", 0xB000), ("y", 0xC000)] * 20)] + [(99, "many", many)]
+    train = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    docs = spark.createDataFrame([(k, text((0xB000, 0xC000)[k % 2], 40)) for k in range(20)], "doc_id bigint, text string")
+    assert all(r.lang_pred == "xy"[r.doc_id % 2] for r in lid.identify_languages(docs, train, ["doc_id"]).collect())
+
+
+def test_every_letter_has_classes_of_its_own():
+    for n in (10, 253, 254, 20_000):
+        spelled = {tuple(lid._spell(k, n)) for k in range(n)}
+        assert len(spelled) == n and all(lid.FIRST <= c < 256 for s in spelled for c in s)
+        assert not any(s[:k] in spelled for s in spelled for k in range(1, len(s)))  # no letter begins another
