@@ -144,3 +144,31 @@ def test_symbols_lose_white_space_of_any_kind(spark):
     lines = spark.createDataFrame([(1, "\t"), (2, " \tabc \r"), (3, "ABC # again"), (4, "\u00a0")], "line_no bigint, line string")
     got = universe_resolution(lines, spark.createDataFrame([("ABC",)], "symbol string")).collect()
     assert [tuple(r) for r in got] == [("ABC", 2, True, "keep")]
+
+
+def _trade(spark, days, side="long"):
+    """A signal at 100 with stop 98 and target 108, and bars at 100 on these days but for the last, which reaches 109."""
+    signals = spark.createDataFrame([("v", "A", days[0], side, 100.0, 1.0)], "variant_id string, symbol string, ts timestamp, side string, entry double, atr_1h double")
+    bars = spark.createDataFrame([("A", d, 109.0 if d == days[-1] else 100.5, 99.5, 100.0) for d in days],
+                                 "symbol string, ts timestamp, high double, low double, close double")
+    return signals, bars
+
+
+def test_first_touch_far_after_the_signal(spark):
+    days = [at(20 * 1440 * k) for k in range(6)]
+    signals, bars = _trade(spark, days)
+    found = out.first_touch(signals, bars, out.exit_grid(spark, (2.0,), (8.0,), (None, 72.0)))
+    got = {r["time_exit_h"]: (r["exit_reason"], r["exit"], r["at"]) for r in found.withColumn("at", F.unix_seconds("exit_ts")).collect()}
+    closed = [int(d.timestamp()) + 300 for d in days]
+    assert got == {None: ("tp_final", 108.0, closed[5]), 72.0: ("time", 100.0, closed[1])}
+
+
+def test_labels_and_excursions_make_no_row_for_each_bar_of_a_signal(spark):
+    signals, bars = _trade(spark, [at(5 * k) for k in range(700)])
+    signals = signals.drop("variant_id").crossJoin(spark.range(50).select(F.col("id").cast("string").alias("variant_id")))
+    labels = out.first_touch_labels(signals, bars)
+    for df in (labels, out.excursions(labels, bars)):
+        df.collect()
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join Inner" not in plan, "signals are joined to single bars"
+    assert labels.where("exit_reason = 'tp_final'").count() == 50
