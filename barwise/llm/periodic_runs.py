@@ -92,6 +92,17 @@ class CommonLength:
         return same
 
 
+def _short_periods(x: np.ndarray) -> np.ndarray:
+    """For each word the long run of a period up to CYCLE that holds it, as a number whose rest modulo CYCLE + 1 is the period; or -1."""
+    run = np.full(len(x), -1, dtype=np.int64)
+    for q in range(min(CYCLE, len(x) - 1), 0, -1):
+        same = np.concatenate([[False], x[q:] == x[:-q], [False]])
+        start, end = np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2).T
+        for s, e in zip(*(v[end - start >= 4 * CYCLE].tolist() for v in (start, end))):
+            run[s:e + q] = s * (CYCLE + 1) + q
+    return run
+
+
 def _grid(sizes: np.ndarray):
     """Grid points (text, period, place) of texts with so many words, in parts."""
     periods = sizes // 2
@@ -125,6 +136,7 @@ def find_runs(texts: list[np.ndarray], min_words: int = 12) -> np.ndarray:
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     x, begin = _joined(texts)
     found, open_pairs = [np.zeros((0, 4), dtype=np.int64)], []
+    inside = _short_periods(x)
 
     def keep(text, period, place, left, right):
         length = left + right + period
@@ -135,6 +147,10 @@ def find_runs(texts: list[np.ndarray], min_words: int = 12) -> np.ndarray:
     for text, period, place in _grid(sizes):
         i = begin[text] + place
         same = np.flatnonzero(x[i] == x[i + period])
+        # Within a run, multiples of its period only find it again, and there are very many of them.
+        run, p = inside[i[same]], period[same]
+        q = run % (CYCLE + 1)
+        same = same[(run < 0) | (run != inside[i[same] + p]) | (p == q) | (p % np.maximum(q, 1) != 0)]
         text, period, place, i = text[same], period[same], place[same], i[same]
         right = _equal_words(x, i, i + period, CYCLE)
         left = _equal_words(x[::-1], len(x) - i, len(x) - i - period, CYCLE)

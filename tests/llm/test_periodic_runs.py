@@ -4,6 +4,7 @@ import random
 import numpy as np
 from text_rows import documents
 
+from barwise.llm import periodic_runs
 from barwise.llm.periodic_runs import COVER, CYCLE, CommonLength, find_runs, run_report
 
 
@@ -71,3 +72,17 @@ def test_report_matches_plain_runs(spark):
 
 def test_empty_table(spark):
     assert run_report(documents(spark).where("false")).count() == 0
+
+
+def test_a_repeated_word_is_not_searched_for_every_multiple_of_its_period(monkeypatch):
+    asked = []
+
+    class Counted(CommonLength):
+        def __call__(self, i, j):
+            asked.append(len(i))
+            return super().__call__(i, j)
+
+    monkeypatch.setattr(periodic_runs, "CommonLength", Counted)
+    texts = [np.zeros(20_000, dtype=np.int64), np.arange(20_000) % 3]
+    assert find_runs(texts).tolist() == [[0, 0, 20_000, 1], [1, 0, 20_000, 3]]
+    assert sum(asked) < 1000
