@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from barwise.plans import jobs
+from barwise.sources.tables import differing_rows
 
 
 def test_stored_run_with_a_changed_and_a_missing_row(spark, sf001, tmp_path):
@@ -19,3 +20,11 @@ def test_stored_run_with_a_changed_and_a_missing_row(spark, sf001, tmp_path):
     found = {(r.side, json.loads(r.row)["trade_id"]) for r in rows if not r.match}
     assert found == {("baseline", first), ("current", first), ("current", second)}
     assert all(r.side is None for r in rows if r.match)
+
+
+def test_differing_rows_read_each_side_once(spark):
+    a = spark.createDataFrame([(1, "x")] * 3 + [(2, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "k int, v string")
+    diff = differing_rows(a, b, ("old", "new"))
+    assert sorted(tuple(r) for r in diff.select("side", "k", "v").collect()) == [("new", 3, "y"), ("old", 1, "x"), ("old", 1, "x")]
+    assert diff._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
