@@ -1,6 +1,7 @@
 """Hand-built cases with known answers (all rows are made up for the tests)."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,15 @@ def test_labels_and_excursions_make_no_row_for_each_bar_of_a_signal(spark):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "Join Inner" not in plan, "signals are joined to single bars"
     assert labels.where("exit_reason = 'tp_final'").count() == 50
+
+
+def test_quantiles_are_not_kept_for_each_single_value(spark):
+    trades = spark.range(3000).select(F.col("id").alias("trade_id"), (F.col("id") % 100).cast("double").alias("x"))
+    for accuracy in (None, 10_000):
+        cuts = rs.decile_cutpoints(trades, ["x"], approx_accuracy=accuracy)
+        row = cuts.first()
+        assert (row["status"], row["n_values"], len(row["cuts"])) == ("ok", 3000, 9)
+        groups = [line for line in cuts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "percentile" in line and "Aggregate [" in line]
+        assert groups and not any("value" in line.split("]")[0] for line in groups)
+        plan = cuts._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search(r"keys=\[feature#\d+, [^\]]*\], functions=\[[^\n]*percentile", plan)
