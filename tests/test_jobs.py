@@ -28,3 +28,9 @@ def test_exit_variant_sweep_matches_sql(spark, sf01):
 def test_sweep_leaderboard_matches_sql(spark, sf01):
     from oracle import assert_same, duck
     assert_same(j.sweep_leaderboard(spark, sf01), duck(sf01), j.SWEEP_LEADERBOARD_SQL, None, rel=1e-7, abs_=1e-9)
+
+
+def test_feature_panel_cleans_the_bars_once(spark, sf001):
+    panel = j.feature_panel_query(spark, sf001)
+    assert not [f for f in panel.inputFiles() if f.startswith(f"file://{sf001}")]
+    assert "-86100" not in panel._jdf.queryExecution().toString()  # a frame that sums up a day for every bar
