@@ -34,3 +34,10 @@ def test_feature_panel_cleans_the_bars_once(spark, sf001):
     panel = j.feature_panel_query(spark, sf001)
     assert not [f for f in panel.inputFiles() if f.startswith(f"file://{sf001}")]
     assert "-86100" not in panel._jdf.queryExecution().toString()  # a frame that sums up a day for every bar
+
+
+def test_golden_export_samples_keys_before_the_panel(spark, sf001, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(j, "golden_sample", lambda rows: sampled.append(rows.columns) or rows.orderBy("symbol", "ts").limit(5))
+    assert j.golden_feature_export(spark, sf001).count() == 5
+    assert sampled == [["symbol", "ts"]]
