@@ -41,3 +41,16 @@ def test_golden_export_samples_keys_before_the_panel(spark, sf001, monkeypatch):
     monkeypatch.setattr(j, "golden_sample", lambda rows: sampled.append(rows.columns) or rows.orderBy("symbol", "ts").limit(5))
     assert j.golden_feature_export(spark, sf001).count() == 5
     assert sampled == [["symbol", "ts"]]
+
+
+def test_param_sweep_cleans_only_the_prices_it_needs(spark, sf001, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    def stored(df, label):
+        raise Enough(df.columns)
+
+    monkeypatch.setattr(j, "stored", stored)
+    with pytest.raises(Enough) as found:
+        j.param_sweep_job(spark, sf001)
+    assert found.value.args[0] == ["symbol", "ts", "high", "low", "close"]
